@@ -296,6 +296,11 @@ def _usage_exprs() -> list[F.Column]:
     return [long_(c) for c in USAGE_LONG] + [dbl(c) for c in USAGE_DOUBLE]
 
 
+def support_feature_columns() -> list[F.Column]:
+    """Support features from per-account aggregates, with their defaults."""
+    return _support_exprs()
+
+
 def _support_exprs() -> list[F.Column]:
     seats = floor_at(F.col("seats_licensed").cast("double"), 1.0)
     t90 = F.coalesce(F.col("t90_tickets"), F.lit(0)).cast("bigint")

@@ -125,3 +125,12 @@ FROM cohorts c CROSS JOIN offsets o
 WHERE (c.cohort_month + to_months(o.m::INTEGER))::DATE <= DATE '2026-06-30'
 GROUP BY c.cohort_month, o.m
 """
+
+
+def active_accounts_approx_report(spark: SparkSession, warehouse_dir: str, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct accounts with logins each month (HyperLogLog++,
+    relative standard deviation ``rsd``), for very large usage tables: one
+    mergeable sketch per month instead of a distinct set."""
+    usage = read_table(spark, warehouse_dir, "usage_monthly")
+    return (usage.where(F.col("logins") > 0).groupBy("month_start")
+            .agg(F.approx_count_distinct("customer_id", rsd).alias("active_accounts_approx")))

@@ -195,3 +195,17 @@ def scored_customers_fixed(spark: SparkSession, warehouse_dir: str, snap: dt.dat
     """The 27-column scored table at ``snap`` under the fixed scorer."""
     snapshot, healthy = _fixed_inputs(spark, warehouse_dir, snap)
     return scoring.score_and_explain(snapshot, healthy, scoring.fixed_scorer, features.as_snapshot_date(snap))
+
+
+def healthy_reference_approx_job(spark: SparkSession, warehouse_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate healthy values for very large account bases: one
+    mergeable quantile sketch per driver (rank error about 1/accuracy of n),
+    computed in a single aggregate pass over the training snapshot."""
+    t = load_warehouse(spark, warehouse_dir)
+    train = features.feature_snapshot(t, config.TRAIN_DATE, True)
+    sketches = train.agg(*[
+        F.percentile_approx(F.col(name).cast("double"), q, accuracy).alias(name)
+        for name, q, _, _ in config.DRIVERS])
+    return sketches.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("driver"), F.lit(float(q)).alias("quantile"), F.col(name).alias("healthy_value"))
+        for name, q, _, _ in config.DRIVERS])).alias("h")).select("h.*")
