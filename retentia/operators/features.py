@@ -191,7 +191,8 @@ def support_aggregates(tickets: DataFrame, snap: dt.date | str) -> DataFrame:
     """One row per account with 90- and 365-day ticket features (no defaults)."""
     snap = as_snapshot_date(snap)
     # Filtering before the dedupe is safe: repeated ticket ids are exact copies.
-    cleaned = unique_tickets(tickets.where(_window("created_at", snap, 365)))
+    cleaned = unique_tickets(tickets.where(_window("created_at", snap, 365)).select(
+        "ticket_id", "customer_id", "created_at", "severity", "resolution_hours", "csat_score", "is_escalated"))
     t90 = _window("created_at", snap, 90)
     high = F.upper(F.trim(F.col("severity"))).isin("HIGH", "CRITICAL")
     return cleaned.groupBy("customer_id").agg(
@@ -218,7 +219,8 @@ def support_window_features(alive: DataFrame, tickets: DataFrame, snap: dt.date
 def billing_aggregates(invoices: DataFrame, snap: dt.date | str) -> DataFrame:
     """One row per account with 180-day invoice features (no defaults)."""
     snap = as_snapshot_date(snap)
-    cleaned = unique_invoices(invoices.where(_window("invoice_date", snap, 180)))
+    cleaned = unique_invoices(invoices.where(_window("invoice_date", snap, 180)).select(
+        "invoice_id", "customer_id", "invoice_date", "days_late", "status"))
     failed = F.upper(F.trim(F.col("status"))) == F.lit("FAILED")
     return cleaned.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("p180_invoices"),

@@ -39,17 +39,19 @@ def latest_usage(usage: DataFrame) -> DataFrame:
     well defined. ``max_by`` keeps this a partial (map-side) aggregate.
     """
     value_cols = [c for c in usage.columns if c not in ("customer_id", "month_start")]
-    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("loaded_at"))
+    # One max_by per (fixed-width) column keeps the aggregate hash-based.
     return (usage.groupBy("customer_id", "month_start")
-            .agg(latest.alias("_row"))
-            .select("customer_id", "month_start", *[F.col(f"_row.{c}").alias(c) for c in value_cols]))
+            .agg(*[(F.max("loaded_at") if c == "loaded_at" else F.max_by(c, "loaded_at")).alias(c)
+                   for c in value_cols]))
 
 
 def unique_tickets(tickets: DataFrame) -> DataFrame:
-    """One row per ticket_id (repeated ids are exact copies)."""
-    return tickets.dropDuplicates(["ticket_id"])
+    """One row per ticket_id. Repeated ids are exact copies, so a plain
+    ``distinct`` (a hash aggregate on the row, balanced across tasks because
+    ids are unique) gives the same rows as deduplicating on the id."""
+    return tickets.distinct()
 
 
 def unique_invoices(invoices: DataFrame) -> DataFrame:
     """One row per invoice_id (repeated ids are exact copies)."""
-    return invoices.dropDuplicates(["invoice_id"])
+    return invoices.distinct()
