@@ -38,40 +38,77 @@ def as_snapshot_date(snap: dt.date | str) -> dt.date:
     raise ValueError(f"snapshot date {snap!r} is not a date")
 
 
-def _window(date_col: str, snap: dt.date, days: int, offset_days: int = 0) -> F.Column:
+def _snap_col(snap: dt.date | F.Column) -> F.Column:
+    return snap if isinstance(snap, F.Column) else F.lit(snap)
+
+
+def _window(date_col: str, snap: dt.date | F.Column, days: int, offset_days: int = 0) -> F.Column:
     """Dates in (snap - offset - days, snap - offset]: open below, closed above."""
-    hi = F.date_sub(F.lit(snap), offset_days)
+    hi = F.date_sub(_snap_col(snap), offset_days)
     return (F.col(date_col) > F.date_sub(hi, days)) & (F.col(date_col) <= hi)
 
 
-def alive_accounts(tables: dict[str, DataFrame], snap: dt.date | str) -> DataFrame:
-    """Accounts with a subscription started by ``snap`` and no churn event on
-    or before it, with their chosen subscription, customer and plan attributes.
-
-    The chosen subscription is the latest started by ``snap`` (largest id on a
-    tie). Subscription status and end date are deliberately ignored: churn is
-    taken from the churn events.
-    """
-    snap = as_snapshot_date(snap)
-    subs = tables["subscriptions"].where(F.col("start_date") <= F.lit(snap))
-    churned = tables["churn_events"].where(F.col("churn_date") <= F.lit(snap)).select("customer_id")
-    cols = [c for c in subs.columns if c != "customer_id"]
-    chosen = (subs.join(churned, "customer_id", "left_anti")
-              .groupBy("customer_id")
+SNAP = "snapshot_date"
+
+
+def _snapshot_dates(snaps) -> list[dt.date]:
+    dates = sorted({as_snapshot_date(s) for s in ([snaps] if isinstance(snaps, (str, dt.date)) else snaps)})
+    if not dates:
+        raise ValueError("at least one snapshot date is required")
+    return dates
+
+
+def tag_snapshots(df: DataFrame, date_col: str, snaps: list[dt.date], lookback_days: int | None) -> DataFrame:
+    """Pair each fact with every snapshot whose window holds it: dates in
+    (s - lookback, s], or any date up to s without a lookback. A fact is
+    copied at most once per snapshot, so the fan-out is bounded by the
+    (small, fixed) number of snapshots; the date filter on the widest span is
+    pushed to the scan."""
+    lo, hi = min(snaps), max(snaps)
+    span = F.col(date_col) <= F.lit(hi)
+    if lookback_days is not None:
+        span = span & (F.col(date_col) > F.date_sub(F.lit(lo), lookback_days))
+    tagged = df.where(span).select("*", F.explode(F.array(*[F.lit(d) for d in snaps])).alias(SNAP))
+    keep = F.col(date_col) <= F.col(SNAP)
+    if lookback_days is not None:
+        keep = keep & (F.col(date_col) > F.date_sub(F.col(SNAP), lookback_days))
+    return tagged.where(keep)
+
+
+def alive_accounts_at(tables: dict[str, DataFrame], snaps) -> DataFrame:
+    """Alive accounts at each snapshot date (one row per account and date)."""
+    snaps = _snapshot_dates(snaps)
+    subs = tag_snapshots(tables["subscriptions"], "start_date", snaps, None)
+    churn = tables["churn_events"].select("customer_id", F.col("churn_date").alias("_churn_date"))
+    live = (subs.join(churn, "customer_id", "left")
+            .where(F.col("_churn_date").isNull() | (F.col("_churn_date") > F.col(SNAP))))
+    cols = [c for c in tables["subscriptions"].columns if c != "customer_id"]
+    chosen = (live.groupBy("customer_id", SNAP)
               .agg(F.max_by(F.struct(*cols), F.struct("start_date", "subscription_id")).alias("_s"))
-              .select("customer_id", "_s.*"))
+              .select("customer_id", SNAP, "_s.*"))
     customers = tables["customers"].select("customer_id", "signup_date", "segment", "industry",
                                            "acquisition_channel", "state")
     # plans is a fixed lookup of a handful of rows.
     plans = F.broadcast(tables["plans"].select("plan_id", "tier", "features_available"))
     return (chosen.join(customers, "customer_id", "left")
             .join(plans, "plan_id", "left")
-            .select("customer_id", F.lit(snap).alias("snapshot_date"), "subscription_id", "plan_id",
+            .select("customer_id", SNAP, "subscription_id", "plan_id",
                     "tier", "features_available", "start_date", "signup_date", "segment", "industry",
                     "acquisition_channel", "state", "mrr", "discount_pct", "billing_cycle",
                     "seats_licensed"))
 
 
+def alive_accounts(tables: dict[str, DataFrame], snap: dt.date | str) -> DataFrame:
+    """Accounts with a subscription started by ``snap`` and no churn event on
+    or before it, with their chosen subscription, customer and plan attributes.
+
+    The chosen subscription is the latest started by ``snap`` (largest id on a
+    tie). Subscription status and end date are deliberately ignored: churn is
+    taken from the churn events.
+    """
+    return alive_accounts_at(tables, [as_snapshot_date(snap)])
+
+
 def contract_features(alive: DataFrame, snap: dt.date | str) -> DataFrame:
     """Revenue, annual revenue (12 x MRR), tenure in 30.44-day months (1 dp,
     half to even) and the plan attributes of each alive account."""
@@ -80,11 +117,14 @@ def contract_features(alive: DataFrame, snap: dt.date | str) -> DataFrame:
         "customer_id", "mrr",
         (F.col("mrr") * 12).cast("decimal(14,2)").alias("arr"),
         "discount_pct", "seats_licensed", "features_available",
-        F.bround(F.datediff(F.lit(snap), F.col("signup_date")) / F.lit(config.DAYS_PER_MONTH), 1)
-        .alias("tenure_months"),
+        _tenure(F.lit(snap)),
         "billing_cycle", "tier")
 
 
+def _tenure(snap: F.Column) -> F.Column:
+    return F.bround(F.datediff(snap, F.col("signup_date")) / F.lit(config.DAYS_PER_MONTH), 1).alias("tenure_months")
+
+
 def trailing_window_agg(df: DataFrame, date_col: str, snap: dt.date | str, days: int,
                         by: str, aggs: dict[str, F.Column], prefix: str,
                         defaults: dict[str, object] | None = None,
@@ -107,15 +147,17 @@ def trailing_window_agg(df: DataFrame, date_col: str, snap: dt.date | str, days:
                                for n in aggs])
 
 
-def usage_aggregates(usage: DataFrame, snap: dt.date | str) -> DataFrame:
-    """One row per account with usage in the three windows and its last
-    active month, from cleaned usage (latest ``loaded_at`` per month).
+def usage_aggregates_at(usage: DataFrame, snaps) -> DataFrame:
+    """One row per account and snapshot with usage in the three windows and
+    the last active month, from cleaned usage (latest ``loaded_at`` per month).
 
     The usage is hash-partitioned by account once; the per-month dedupe and
-    the per-account aggregate both reuse that partitioning.
+    the per-account aggregates both reuse that partitioning.
     """
-    snap = as_snapshot_date(snap)
-    cleaned = latest_usage(usage.where(F.col("month_start") <= F.lit(snap)).repartition("customer_id"))
+    snaps = _snapshot_dates(snaps)
+    cleaned = latest_usage(usage.where(F.col("month_start") <= F.lit(max(snaps))).repartition("customer_id"))
+    tagged = tag_snapshots(cleaned, "month_start", snaps, None)
+    snap = F.col(SNAP)
     u3 = _window("month_start", snap, 92)
     prev = _window("month_start", snap, 92, offset_days=92)
     u1 = _window("month_start", snap, 31)
@@ -126,7 +168,7 @@ def usage_aggregates(usage: DataFrame, snap: dt.date | str) -> DataFrame:
     def m(cond: F.Column, c: str) -> F.Column:
         return F.avg(F.when(cond, F.col(c).cast("double")))
 
-    return cleaned.groupBy("customer_id").agg(
+    return tagged.groupBy("customer_id", SNAP).agg(
         s(u3, "logins").alias("u3m_logins"),
         s(u3, "active_days").alias("u3m_active_days"),
         m(u3, "seats_active").alias("u3m_seats_active"),
@@ -142,6 +184,11 @@ def usage_aggregates(usage: DataFrame, snap: dt.date | str) -> DataFrame:
     )
 
 
+def usage_aggregates(usage: DataFrame, snap: dt.date | str) -> DataFrame:
+    """Usage aggregates of every account at one snapshot (no defaults)."""
+    return usage_aggregates_at(usage, [as_snapshot_date(snap)]).drop(SNAP)
+
+
 USAGE_LONG = ("u3m_logins", "u3m_active_days", "u3m_api_calls", "u_prev3m_logins",
               "u_prev3m_api_calls", "u1m_logins", "u1m_active_days")
 USAGE_DOUBLE = ("u3m_seats_active", "u3m_features_used", "u_prev3m_seats_active", "u1m_seats_active")
@@ -181,21 +228,25 @@ def trend_columns() -> list[F.Column]:
             trend("u3m_seats_active", "u_prev3m_seats_active").alias("seat_trend_pct")]
 
 
-def recency_column(snap: dt.date) -> F.Column:
+def recency_column(snap: dt.date | F.Column) -> F.Column:
     """Months since the last month with logins (99 if none), clipped, 1 dp."""
-    months = F.datediff(F.lit(snap), F.col("last_active_month")) / F.lit(config.DAYS_PER_MONTH)
+    months = F.datediff(_snap_col(snap), F.col("last_active_month")) / F.lit(config.DAYS_PER_MONTH)
     return F.bround(clip(F.coalesce(months, F.lit(99.0)), 0.0, 99.0), 1).alias("months_since_activity")
 
 
-def support_aggregates(tickets: DataFrame, snap: dt.date | str) -> DataFrame:
-    """One row per account with 90- and 365-day ticket features (no defaults)."""
-    snap = as_snapshot_date(snap)
-    # Filtering before the dedupe is safe: repeated ticket ids are exact copies.
-    cleaned = unique_tickets(tickets.where(_window("created_at", snap, 365)).select(
+def support_aggregates_at(tickets: DataFrame, snaps) -> DataFrame:
+    """One row per account and snapshot with 90- and 365-day ticket features
+    (no defaults)."""
+    snaps = _snapshot_dates(snaps)
+    # Deduplicating after the date filter is safe: repeated ticket ids are exact copies.
+    lo, hi = min(snaps), max(snaps)
+    cleaned = unique_tickets(tickets.where((F.col("created_at") > F.date_sub(F.lit(lo), 365))
+                                           & (F.col("created_at") <= F.lit(hi))).select(
         "ticket_id", "customer_id", "created_at", "severity", "resolution_hours", "csat_score", "is_escalated"))
-    t90 = _window("created_at", snap, 90)
+    tagged = tag_snapshots(cleaned, "created_at", snaps, 365)
+    t90 = _window("created_at", F.col(SNAP), 90)
     high = F.upper(F.trim(F.col("severity"))).isin("HIGH", "CRITICAL")
-    return cleaned.groupBy("customer_id").agg(
+    return tagged.groupBy("customer_id", SNAP).agg(
         F.count(F.when(t90, F.lit(1))).alias("t90_tickets"),
         F.count(F.when(t90 & high, F.lit(1))).alias("t90_high_sev"),
         F.sum(F.when(t90, F.col("is_escalated"))).alias("t90_escalations"),
@@ -208,6 +259,11 @@ def support_aggregates(tickets: DataFrame, snap: dt.date | str) -> DataFrame:
     )
 
 
+def support_aggregates(tickets: DataFrame, snap: dt.date | str) -> DataFrame:
+    """Ticket aggregates of every account at one snapshot (no defaults)."""
+    return support_aggregates_at(tickets, [as_snapshot_date(snap)]).drop(SNAP)
+
+
 def support_window_features(alive: DataFrame, tickets: DataFrame, snap: dt.date | str) -> DataFrame:
     """Ticket volume, severity, escalations, CSAT (4.0 when none) and
     resolution time per alive account over the last 90 and 365 days."""
@@ -216,13 +272,16 @@ def support_window_features(alive: DataFrame, tickets: DataFrame, snap: dt.date
     return joined.select("customer_id", *_support_exprs())
 
 
-def billing_aggregates(invoices: DataFrame, snap: dt.date | str) -> DataFrame:
-    """One row per account with 180-day invoice features (no defaults)."""
-    snap = as_snapshot_date(snap)
-    cleaned = unique_invoices(invoices.where(_window("invoice_date", snap, 180)).select(
+def billing_aggregates_at(invoices: DataFrame, snaps) -> DataFrame:
+    """One row per account and snapshot with 180-day invoice features."""
+    snaps = _snapshot_dates(snaps)
+    lo, hi = min(snaps), max(snaps)
+    cleaned = unique_invoices(invoices.where((F.col("invoice_date") > F.date_sub(F.lit(lo), 180))
+                                             & (F.col("invoice_date") <= F.lit(hi))).select(
         "invoice_id", "customer_id", "invoice_date", "days_late", "status"))
+    tagged = tag_snapshots(cleaned, "invoice_date", snaps, 180)
     failed = F.upper(F.trim(F.col("status"))) == F.lit("FAILED")
-    return cleaned.groupBy("customer_id").agg(
+    return tagged.groupBy("customer_id", SNAP).agg(
         F.count(F.lit(1)).alias("p180_invoices"),
         F.count(F.when(F.col("days_late") > 0, F.lit(1))).alias("p180_late"),
         F.count(F.when(failed, F.lit(1))).alias("p180_failed"),
@@ -231,6 +290,11 @@ def billing_aggregates(invoices: DataFrame, snap: dt.date | str) -> DataFrame:
     )
 
 
+def billing_aggregates(invoices: DataFrame, snap: dt.date | str) -> DataFrame:
+    """Invoice aggregates of every account at one snapshot (no defaults)."""
+    return billing_aggregates_at(invoices, [as_snapshot_date(snap)]).drop(SNAP)
+
+
 def billing_window_features(alive: DataFrame, invoices: DataFrame, snap: dt.date | str) -> DataFrame:
     """Invoice count, late and failed payments and lateness per alive account
     over the last 180 days; 0 without invoices."""
@@ -249,43 +313,45 @@ def churn_label(alive: DataFrame, churn_events: DataFrame, snap: dt.date | str,
             .select("customer_id", "snapshot_date", F.when(hit, 1).otherwise(0).cast("int").alias("churned_90d")))
 
 
-def feature_snapshot(tables: dict[str, DataFrame], snap: dt.date | str, with_label: bool = False) -> DataFrame:
-    """The 40-feature table of every account alive at ``snap``.
+def feature_snapshots(tables: dict[str, DataFrame], snaps, with_label: bool = False) -> DataFrame:
+    """The 40-feature rows of every account alive at each of ``snaps``.
 
-    The three fact aggregates are each one row per account, joined to the
-    alive accounts by key; facts after ``snap`` never enter a feature, and the
-    churn reason is never read.
+    All snapshot dates are built in one pass: each fact row is paired with
+    the snapshots whose windows hold it and the three fact aggregates are
+    grouped by (account, snapshot), then joined to the alive accounts. Facts
+    after a snapshot never enter its features, and the churn reason is never
+    read.
     """
-    snap = as_snapshot_date(snap)
-    alive = alive_accounts(tables, snap)
+    snaps = _snapshot_dates(snaps)
+    alive = alive_accounts_at(tables, snaps)
     base = alive.select(
-        "customer_id", "snapshot_date", "segment", "industry", "acquisition_channel", "state",
+        "customer_id", SNAP, "segment", "industry", "acquisition_channel", "state",
         "billing_cycle", "tier", "mrr",
         (F.col("mrr") * 12).cast("decimal(14,2)").alias("arr"),
-        "discount_pct", "seats_licensed", "features_available",
-        F.bround(F.datediff(F.lit(snap), F.col("signup_date")) / F.lit(config.DAYS_PER_MONTH), 1)
-        .alias("tenure_months"))
-    usage = usage_aggregates(tables["usage_monthly"], snap)
-    support = support_aggregates(tables["support_tickets"], snap)
-    billing = billing_aggregates(tables["invoices"], snap)
-    joined = (base.join(usage, "customer_id", "left")
-              .join(support, "customer_id", "left")
-              .join(billing, "customer_id", "left"))
+        "discount_pct", "seats_licensed", "features_available", _tenure(F.col(SNAP)))
+    keys = ["customer_id", SNAP]
+    joined = (base.join(usage_aggregates_at(tables["usage_monthly"], snaps), keys, "left")
+              .join(support_aggregates_at(tables["support_tickets"], snaps), keys, "left")
+              .join(billing_aggregates_at(tables["invoices"], snaps), keys, "left"))
     if with_label:
         ev = tables["churn_events"].select("customer_id", F.col("churn_date").alias("_churn_date"))
         joined = joined.join(ev, "customer_id", "left")
     staged = joined.select(
         *base.columns, *_usage_exprs(), "last_active_month", *_support_exprs(), *_billing_exprs(),
         *(["_churn_date"] if with_label else []))
-    out = staged.select(
-        *staged.columns,
-        *engagement_ratio_columns(), *trend_columns(), recency_column(snap))
+    out = staged.select(*staged.columns, *engagement_ratio_columns(), *trend_columns(),
+                        recency_column(F.col(SNAP)))
     label = []
     if with_label:
-        hit = ((F.col("_churn_date") > F.lit(snap))
-               & (F.col("_churn_date") <= F.date_add(F.lit(snap), config.HORIZON_DAYS)))
+        hit = ((F.col("_churn_date") > F.col(SNAP))
+               & (F.col("_churn_date") <= F.date_add(F.col(SNAP), config.HORIZON_DAYS)))
         label = [F.when(hit, 1).otherwise(0).cast("int").alias("churned_90d")]
-    return out.select("customer_id", "snapshot_date", *FEATURE_COLUMNS, *label)
+    return out.select("customer_id", SNAP, *FEATURE_COLUMNS, *label)
+
+
+def feature_snapshot(tables: dict[str, DataFrame], snap: dt.date | str, with_label: bool = False) -> DataFrame:
+    """The 40-feature table of every account alive at ``snap``."""
+    return feature_snapshots(tables, [as_snapshot_date(snap)], with_label)
 
 
 def _usage_exprs() -> list[F.Column]:

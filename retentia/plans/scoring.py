@@ -133,10 +133,13 @@ def snapshot_panel_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Write the train, valid and score snapshots (overwriting earlier runs)
     and report each one's size and churn rate."""
     t = load_warehouse(spark, warehouse_dir)
+    # One pass over the facts for all three dates, materialised once.
+    panel = cut_lineage(features.feature_snapshots(t, [snap for _, snap, _ in SNAPSHOTS], True), "panel")
     reports = []
     for name, snap, labelled in SNAPSHOTS:
         path = output_path(spark, "snapshot_panel", name)
-        snapshot = features.feature_snapshot(t, snap, labelled)
+        snapshot = panel.where(F.col("snapshot_date") == F.lit(snap))
+        snapshot = snapshot if labelled else snapshot.drop("churned_90d")
         snapshot.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         rate = F.avg(F.col("churned_90d").cast("double")) if labelled else F.lit(None).cast("double")
@@ -161,10 +164,13 @@ def healthy_reference_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def _fixed_inputs(spark: SparkSession, warehouse_dir: str, snap: dt.date):
     # Both snapshots feed several branches of the plan, so each is built once
     # and read back from the checkpoint folder.
+    # Both snapshots come from one pass over the fact tables.
     t = load_warehouse(spark, warehouse_dir)
-    train = cut_lineage(features.feature_snapshot(t, config.TRAIN_DATE, True), "train_snapshot")
+    snap = features.as_snapshot_date(snap)
+    both = cut_lineage(features.feature_snapshots(t, [config.TRAIN_DATE, snap], True), "snapshots")
+    train = both.where(F.col("snapshot_date") == F.lit(config.TRAIN_DATE))
     healthy = cut_lineage(scoring.healthy_reference(train), "healthy_reference")
-    snapshot = cut_lineage(features.feature_snapshot(t, snap, False), "score_snapshot")
+    snapshot = both.where(F.col("snapshot_date") == F.lit(snap)).drop("churned_90d")
     return snapshot, healthy
 
 

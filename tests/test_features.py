@@ -106,3 +106,13 @@ def test_window_edges_and_labels(spark):
 def test_invalid_snapshot_date_rejected():
     with pytest.raises(ValueError):
         features.as_snapshot_date("2025-02-30")
+
+
+def test_many_snapshots_in_one_pass_equal_single_builds(spark, odd):
+    t = load_warehouse(spark, odd)
+    dates = [dt.date(2025, 9, 30), dt.date(2025, 12, 31), dt.date(2026, 6, 30)]
+    together = features.feature_snapshots(t, dates, True)
+    apart = features.feature_snapshot(t, dates[0], True)
+    for d in dates[1:]:
+        apart = apart.unionByName(features.feature_snapshot(t, d, True))
+    assert together.exceptAll(apart).count() == 0 and apart.exceptAll(together).count() == 0
