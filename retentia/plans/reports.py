@@ -165,12 +165,21 @@ def bi_star_export_job(spark: SparkSession, warehouse_dir: str, as_of: dt.date =
         "fact_monthly": churn_history.fact_monthly(subs, as_of),
         "fact_cohort": churn_history.fact_cohort(subs, as_of, 24),
     }
-    counts = []
+    counts, written = [], {}
     for name, df in tables.items():
         path = output_path(spark, "bi_star", name)
         write_table(df, path)
+        written[name] = spark.read.parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
+    # Referential check of the written star: every scored fact's month and
+    # tier must exist in its dimension (anti joins against small dimensions).
+    facts = written["fact_scored"]
+    dangling = (facts.join(written["dim_date"], "date_key", "left_anti").count()
+                + facts.where(F.col("tier").isNotNull())
+                .join(written["dim_plan"].select("tier"), "tier", "left_anti").count())
+    if dangling:
+        raise ValueError(f"{dangling} scored facts reference a missing date or tier")
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

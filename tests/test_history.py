@@ -80,3 +80,12 @@ def test_dim_date_fiscal_year(spark, medium):
     assert rows[D(2025, 3, 1)]["month_name"] == "Mar" and rows[D(2025, 3, 1)]["quarter"] == "Q1"
     months = sorted(rows)
     assert all((b.year * 12 + b.month) - (a.year * 12 + a.month) == 1 for a, b in zip(months, months[1:]))
+
+
+def test_reporting_views_answer_sql(spark, small):
+    from retentia.plans import views
+    names = views.register_views(spark, small)
+    assert len(names) == 7
+    total = spark.sql("SELECT sum(accounts) FROM v_risk_bands").first()[0]
+    assert total == spark.sql("SELECT active_customers FROM v_portfolio_kpis").first()[0]
+    assert spark.sql("SELECT count(*) FROM v_monthly_churn WHERE active_accounts <= 0").first()[0] == 0
