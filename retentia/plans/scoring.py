@@ -16,7 +16,8 @@ from retentia import config
 from retentia.operators import features, scoring
 from retentia.session import cut_lineage, output_path
 from retentia.sources.sinks import read_partition, write_partitions
-from retentia.sources.tables import load_warehouse
+from retentia.schemas import FEATURE_COLUMNS
+from retentia.sources.tables import latest_usage, load_warehouse, unique_invoices, unique_tickets
 
 
 def alive_accounts_job(spark: SparkSession, warehouse_dir: str, snap: dt.date = config.SCORE_DATE) -> DataFrame:
@@ -85,7 +86,6 @@ def trailing_window_aggregate_job(spark: SparkSession, warehouse_dir: str,
     days and logins over 92 days, for every alive account (0 when empty)."""
     t = load_warehouse(spark, warehouse_dir)
     keys = features.alive_accounts(t, snap).select("customer_id")
-    from retentia.sources.tables import latest_usage, unique_invoices, unique_tickets
     tickets = features.trailing_window_agg(
         unique_tickets(t["support_tickets"]), "created_at", snap, 90, "customer_id",
         {"tickets": F.count(F.lit(1)), "avg_csat": F.avg(F.col("csat_score").cast("double"))},
@@ -117,12 +117,7 @@ def feature_snapshot_job(spark: SparkSession, warehouse_dir: str, snap: dt.date
     written = read_partition(spark, path, "snapshot_date", snap)
     label = ["churned_90d"] if with_label else []
     return written.select("customer_id", F.col("snapshot_date").cast("date").alias("snapshot_date"),
-                          *scoring_feature_columns(), *label)
-
-
-def scoring_feature_columns() -> tuple[str, ...]:
-    from retentia.schemas import FEATURE_COLUMNS
-    return FEATURE_COLUMNS
+                          *FEATURE_COLUMNS, *label)
 
 
 SNAPSHOTS = (("train", config.TRAIN_DATE, True), ("valid", config.VALID_DATE, True),
