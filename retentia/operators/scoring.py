@@ -3,7 +3,7 @@
 A *scorer* is any function that takes a DataFrame of feature rows and returns
 it with a ``p`` column (the 90-day churn probability), row by row: the fixed
 logistic scorer below, or a trained model's ``transform``. Everything here is
-written against that contract, so reasons, sensitivity and the scored table
+written against that interface, so reasons, sensitivity and the scored table
 come out the same way for either.
 
 Explanations are counterfactual: each of the 13 drivers is moved to its
