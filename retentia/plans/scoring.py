@@ -195,7 +195,10 @@ def top_reasons_job(spark: SparkSession, warehouse_dir: str, snap: dt.date = con
 def scored_customers_fixed(spark: SparkSession, warehouse_dir: str, snap: dt.date = config.SCORE_DATE) -> DataFrame:
     """The 27-column scored table at ``snap`` under the fixed scorer."""
     snapshot, healthy = _fixed_inputs(spark, warehouse_dir, snap)
-    return scoring.score_and_explain(snapshot, healthy, scoring.fixed_scorer, features.as_snapshot_date(snap))
+    scored = scoring.score_and_explain(snapshot, healthy, scoring.fixed_scorer, features.as_snapshot_date(snap))
+    # Reports read the scored table several times (totals, ranks, pages):
+    # it is computed once and read back.
+    return cut_lineage(scored, "scored_customers")
 
 
 def healthy_reference_approx_job(spark: SparkSession, warehouse_dir: str, accuracy: int = 10000) -> DataFrame:
