@@ -2,7 +2,8 @@
 
 Each job reads a streaming DataFrame of arriving rows (in any micro-batch
 cut), keeps its state in the query's checkpoint folder, and publishes its
-result table from ``foreachBatch`` by overwriting only what the batch changed.
+result table from ``foreachBatch`` in ``update`` mode, rewriting only the
+partitions holding groups the batch changed.
 Repeated rows are removed with streaming ``dropDuplicates`` on the business
 key; no watermark drops late rows, so the state of the dedupe is bounded by
 the window a job keeps (the support features keep 365 days of tickets).
@@ -28,12 +29,45 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _overwrite_sink(path: str):
+def _upsert_sink(path: str, keys: list[str], part: F.Column):
+    """foreachBatch writer for ``update`` output: the batch holds the new
+    values of the groups it changed; only the partitions (``part`` of the
+    keys) those groups fall in are read, replaced and rewritten."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        if batch.isEmpty():
+            return
+        session = batch.sparkSession
+        changed = batch.withColumn("_part", part)
+        staged = f"{path}__staging"
+        if _exists(session, path):
+            touched = changed.select("_part").distinct()
+            current = session.read.parquet(path).join(touched, "_part", "left_semi")
+            kept = current.join(changed.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(changed.select(*current.columns))
+        else:
+            merged = changed
+        merged.write.mode("overwrite").parquet(staged)
+        (session.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_part").parquet(path))
     return write
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    from retentia.streaming.merge import _path_exists
+    return _path_exists(spark, path)
+
+
+def _read_result(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The published result, or an empty table when nothing has arrived."""
+    if _exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def _buckets(col: str, n: int = 64) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
+
+
 def support_features_stream(spark: SparkSession, tickets: DataFrame, alive: DataFrame, snap: dt.date,
                             checkpoint: str, out_path: str) -> DataFrame:
     """Maintain the 90/365-day support features from a ticket stream.
@@ -60,8 +94,9 @@ def support_features_stream(spark: SparkSession, tickets: DataFrame, alive: Data
         F.count(F.lit(1)).alias("t365_tickets"),
         F.sum("csat_score").alias("_csat365"),
         F.count("csat_score").alias("_ncsat365"))
-    _run(sums.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out_path)), checkpoint)
-    state = spark.read.parquet(out_path).select(
+    _run(sums.writeStream.outputMode("update")
+         .foreachBatch(_upsert_sink(out_path, ["customer_id"], _buckets("customer_id"))), checkpoint)
+    state = _read_result(spark, out_path, sums.schema).select(
         "customer_id", "t90_tickets", "t90_high_sev", "t90_escalations",
         (F.col("_csat90").cast("double") / F.col("_ncsat90")).alias("t90_avg_csat"),
         (F.col("_res90").cast("double") / F.col("_nres90")).alias("t90_avg_resolution_h"),
@@ -84,8 +119,10 @@ def ticket_volume_stream(spark: SparkSession, tickets: DataFrame, checkpoint: st
     daily = unique.groupBy("created_at", severity_group(F.col("severity")).alias("severity_group")).agg(
         F.count(F.lit(1)).alias("tickets"), F.sum("is_escalated").alias("escalations"),
         F.sum("csat_score").alias("_csat"), F.count("csat_score").alias("_ncsat"))
-    _run(daily.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out_path)), checkpoint)
-    return spark.read.parquet(out_path).select(
+    _run(daily.writeStream.outputMode("update")
+         .foreachBatch(_upsert_sink(out_path, ["created_at", "severity_group"], F.trunc("created_at", "month"))),
+         checkpoint)
+    return _read_result(spark, out_path, daily.schema).select(
         "created_at", "severity_group", F.col("tickets").cast("bigint"), F.col("escalations").cast("bigint"),
         (F.col("_csat").cast("double") / F.col("_ncsat")).alias("avg_csat"))
 
@@ -121,5 +158,7 @@ def usage_month_stream(spark: SparkSession, usage: DataFrame, checkpoint: str, s
          .partitionBy("month_start").parquet(totals_path))
 
     _run(usage.writeStream.foreachBatch(apply), checkpoint)
-    return spark.read.parquet(totals_path).select(
+    empty = "month_start date, reporting_accounts long, active_accounts long, logins long, active_seats long, " \
+            "api_calls long"
+    return _read_result(spark, totals_path, empty).select(
         "month_start", "reporting_accounts", "active_accounts", "logins", "active_seats", "api_calls")
