@@ -75,3 +75,20 @@ def test_action_page_filters_and_total(spark, small, scored_small):
     assert rar == sorted(rar, reverse=True)
     with pytest.raises(ValueError):
         reports.action_page_report(spark, small, limit=501, scored=scored_small)
+
+
+def test_results_do_not_depend_on_partitioning(spark, small, scored_small):
+    from retentia.plans import evaluation
+    customers = spark.read.parquet(f"{small}/customers.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((sorted(map(tuple, report_ops.risk_pareto(scored_small, customers).collect())),
+                            sorted(map(tuple, evaluation.lift_table_report(spark, small).collect())),
+                            sorted(map(tuple, report_ops.action_list(scored_small, customers)
+                                       .select("customer_id", "priority_rank").collect()))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
