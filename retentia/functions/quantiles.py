@@ -3,9 +3,9 @@
 Spark's exact ``percentile`` aggregate keeps a map of every distinct value of a
 group in one task, which does not hold for a continuous feature over hundreds
 of millions of accounts. Here the values are globally ordered by range
-partitioning instead, each value learns its rank inside its group from small
-per-group counts, and only the (at most two) order statistics around each
-requested position are kept and interpolated.
+partitioning instead and numbered; the few wanted order statistics (two per
+requested quantile) are then picked with an equi-join on the row number
+against a broadcast table of the wanted positions, and interpolated.
 """
 
 from __future__ import annotations
@@ -16,33 +16,39 @@ from pyspark.sql import functions as F
 from retentia.functions.ordering import global_row_number
 
 
-def exact_quantiles(values: DataFrame, group: str, value: str, tie: str, targets: DataFrame) -> DataFrame:
-    """Linear-interpolation quantiles (position q (n - 1)) per group.
+def exact_quantiles(values: DataFrame, group: str | None, value: str, tie: str, targets: DataFrame) -> DataFrame:
+    """Linear-interpolation quantiles (position q (n - 1)), per group if given.
 
-    ``values`` holds (group, value, tie) rows, ``tie`` making the order total;
-    NULL values are skipped. ``targets`` holds (group, q) rows and is small
-    (one row per requested quantile). Returns (group, q, quantile_value).
+    ``values`` holds the (group,) value and ``tie`` columns, ``tie`` making
+    the order total; NULL values are skipped. ``targets`` holds (group,) q
+    rows and is small (one row per requested quantile). Returns
+    (group,) q, quantile_value.
     """
-    vals = values.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"), tie)
-    counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per group: a global window over it is tiny.
-    starts = counts.select(group, "_n", F.coalesce(
-        F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_start"))
-    wanted = (targets.join(starts, group)
-              .withColumn("_pos", F.col("q") * (F.col("_n") - 1))
-              .withColumn("_lo", F.floor("_pos").cast("long"))
-              .withColumn("_hi", F.ceil("_pos").cast("long"))
-              .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    ranked = global_row_number(vals, [F.col(group), F.col("_v"), F.col(tie)], "_rn")
-    # ``wanted`` has one row per requested quantile (a handful), so broadcasting it is bounded.
-    picked = (ranked.join(F.broadcast(wanted), group)
-              .withColumn("_r", F.col("_rn") - 1 - F.col("_start"))
-              .where((F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_hi"))))
-    return (picked.groupBy(group, "q", "_frac")
-            .agg(F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-                 F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_v"))).alias("_vhi"))
-            .select(group, "q", _lerp(F.col("_vlo"), F.col("_vhi"), F.col("_frac")).alias("quantile_value")))
+    keys = [group] if group else []
+    vals = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"), tie)
+    if group:
+        counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+        # One row per group: a global window over them is tiny.
+        before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+        starts = counts.select(group, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+        wanted = targets.join(starts, group)
+    else:
+        n = vals.agg(F.count(F.lit(1))).scalar()
+        wanted = targets.select("q", n.alias("_n"), F.lit(0).cast("long").alias("_start"))
+    pos = F.col("q") * (F.col("_n") - 1)
+    lo, hi = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
+    positions = wanted.select(*keys, "q", (pos - lo).alias("_frac"), F.explode(F.array(
+        F.struct((F.col("_start") + lo + 1).alias("_pos"), F.lit(0).alias("_which")),
+        F.struct((F.col("_start") + hi + 1).alias("_pos"), F.lit(1).alias("_which")))).alias("_p")) \
+        .select(*keys, "q", "_frac", "_p._pos", "_p._which")
+    ranked = global_row_number(vals, [*[F.col(k) for k in keys], F.col("_v"), F.col(tie)], "_rn") \
+        .select(F.col("_rn").cast("long").alias("_pos"), "_v")
+    # ``positions`` has two rows per requested quantile, so broadcasting it is bounded.
+    picked = ranked.join(F.broadcast(positions), "_pos")
+    return (picked.groupBy(*keys, "q", "_frac")
+            .agg(F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_vlo"),
+                 F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_vhi"))
+            .select(*keys, "q", _lerp(F.col("_vlo"), F.col("_vhi"), F.col("_frac")).alias("quantile_value")))
 
 
 def _lerp(lo: F.Column, hi: F.Column, t: F.Column) -> F.Column:
