@@ -46,11 +46,11 @@ def _offsets(positioned: DataFrame, sums: dict[str, str]) -> DataFrame:
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rn",
                       partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n following ``order``, which must be a total order."""
+    """Add ``name`` (bigint) = 1..n following ``order``, which must be a total order."""
     positioned = _ranged(df, order, partitions)
     offsets = _offsets(positioned, {})
     return (positioned.join(offsets, _PART)
-            .withColumn(name, (F.col("_row_offset") + F.col(_LOCAL) + 1).cast("int"))
+            .withColumn(name, F.col("_row_offset") + F.col(_LOCAL) + 1)
             .drop(_PART, _LOCAL, "_row_offset"))
 
 
@@ -66,5 +66,5 @@ def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str
     out = (positioned.join(offsets, _PART)
            .withColumn(name, F.col(f"_offset_{name}") + F.sum(value).over(local)))
     if rank_name:
-        out = out.withColumn(rank_name, (F.col("_row_offset") + F.col(_LOCAL) + 1).cast("int"))
+        out = out.withColumn(rank_name, F.col("_row_offset") + F.col(_LOCAL) + 1)
     return out.drop(_PART, _LOCAL, "_row_offset", f"_offset_{name}")

@@ -62,12 +62,14 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
 
     Unlike ``checkpoint()`` on an unpersisted plan this evaluates the plan a
     single time; the written files survive executor loss and every later use
-    reads the same rows.
+    reads the same rows. They are deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{unique_run_id()}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(jvm_path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def unique_run_id() -> str:
