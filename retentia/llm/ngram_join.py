@@ -79,9 +79,9 @@ def _shared_columns(sets: DataFrame) -> DataFrame:
     """(shingle, doc, n, place) for the leading shingles of at least two documents."""
     entries = sets.select(F.posexplode("lead").alias("place", "shingle"), F.col("doc_id").alias("doc"),
                           F.col("n_shingles").alias("n"))
-    shared = (sets.select(F.explode("lead").alias("shingle")).groupBy("shingle")
-              .agg(F.count(F.lit(1)).alias("docs")).where("docs > 1").select("shingle"))
-    return cut_lineage(entries.join(shared, "shingle", "left_semi"), "shingle-columns")
+    shared = cut_lineage(sets.select(F.explode("lead").alias("shingle")).groupBy("shingle")
+                         .agg(F.count(F.lit(1)).alias("docs")).where("docs > 1").select("shingle"), "shared-shingles")
+    return cut_lineage(entries.join(broadcast_if_small(shared), "shingle", "left_semi"), "shingle-columns")
 
 
 def _pairs_with_first(columns: DataFrame, similarity: int) -> DataFrame:
@@ -96,9 +96,10 @@ def _pairs_across(columns: DataFrame, groups: DataFrame, similarity: int) -> Dat
     """Pairs (a, b) that meet in a column but stand in different groups."""
     grouped = columns.join(broadcast_if_small(groups.withColumnRenamed("node", "doc")), "doc", "left") \
         .withColumn("component", F.coalesce("component", "doc"))
-    mixed = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle"))
-    open_columns = cut_lineage(grouped.join(mixed, "shingle", "left_semi"), "open-columns")
+    mixed = cut_lineage(grouped.groupBy("shingle")
+                        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                        .where("low < high").select("shingle"), "mixed-shingles")
+    open_columns = cut_lineage(grouped.join(broadcast_if_small(mixed), "shingle", "left_semi"), "open-columns")
     return (open_columns.alias("x").join(open_columns.alias("y"), "shingle")
             .where((F.col("x.component") < F.col("y.component")) & _may_reach("x", "y", similarity))
             .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())

@@ -55,14 +55,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_kinds: int = MAX_K
     starts = _STARTS.format(id=id_type)
 
     runs = texts.mapInArrow(_runs(length), f"{starts}, gram long, context long")
-    repeated = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("gram")
-    shared = cut_lineage(runs.join(repeated, "gram", "left_semi"), "passage-runs")
+    repeated = cut_lineage(runs.groupBy("gram").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+                           .select("gram"), "passage-grams")
+    shared = cut_lineage(runs.join(broadcast_if_small(repeated), "gram", "left_semi"), "passage-runs")
     contexts = cut_lineage(shared.groupBy("gram", "context").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("run")), "passage-contexts")
-    whole = shared.join(contexts.where("copies > 1").select("gram", "context"), ["gram", "context"], "left_semi")
+    copied = cut_lineage(contexts.where("copies > 1").select("gram", "context"), "passage-copies")
+    whole = shared.join(broadcast_if_small(copied), ["gram", "context"], "left_semi")
 
-    kinds = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    edges = cut_lineage(contexts.join(kinds, "gram").select(
+    kinds = cut_lineage(contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"),
+                        "passage-kinds")
+    edges = cut_lineage(contexts.join(broadcast_if_small(kinds), "gram").select(
         "run.*", "gram", "kinds", (F.col("copies") == 1).alias("open")), "passage-edges")
     found = whole.select("doc_id", "start", "n")
     few = _with_bytes(texts, edges.where(F.col("kinds") <= max_kinds), length, id_type)

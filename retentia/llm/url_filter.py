@@ -44,11 +44,16 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
 
 def url_ngrams(host: Column, path: Column) -> Column:
     """Character n-grams of three to five characters, host and path kept apart."""
-    def grams(text: Column, mark: str, size: int) -> Column:
-        chars = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
-        following = lambda at: [F.coalesce(F.get(chars, at + k), F.lit("")) for k in range(size)]
-        return F.transform(chars, lambda _, at: F.concat(F.lit(mark), *following(at)))
-    return F.concat(*[grams(text, mark, size) for text, mark in ((host, "h:"), (path, "p:")) for size in (3, 4, 5)])
+    def grams(text: Column, mark: str) -> Column:
+        gram = lambda chars, at, size: F.concat(F.lit(mark), *[
+            F.coalesce(F.get(chars, at + k), F.lit("")) for k in range(size)])
+        sizes = lambda chars: F.concat(*[
+            F.transform(chars, lambda _, at: gram(chars, at, 3)),
+            F.transform(chars, lambda _, at: gram(chars, at, 4)),
+            F.transform(chars, lambda _, at: gram(chars, at, 5))])
+        # Inside an array of one, the text is cut into characters only once.
+        return F.flatten(F.transform(F.array(F.split(F.concat(F.lit("^"), text, F.lit("$")), "")), sizes))
+    return F.concat(grams(host, "h:"), grams(path, "p:"))
 
 
 def train_url_classifier(labelled: DataFrame) -> PipelineModel:
@@ -56,7 +61,8 @@ def train_url_classifier(labelled: DataFrame) -> PipelineModel:
 
     Null labels are left out. The table is small: it is meant to be checked by hand.
     """
-    rows = labelled.where("blocked is not null").select("url", F.col("blocked").cast("double").alias("label"))
+    rows = (labelled.where("blocked is not null").select("url", F.col("blocked").cast("double").alias("label"))
+            .coalesce(1))
     blocked = rows.agg(F.avg("label")).first()[0]
     if blocked is None or blocked in (0.0, 1.0):
         raise ValueError("labelled URLs of both kinds are needed")
