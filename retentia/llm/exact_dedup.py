@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentia.llm.frames import broadcast_if_small
 from retentia.llm.text_arrays import NOT_BLANK, text_slices
 from retentia.session import cut_lineage
 
@@ -41,13 +42,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     merged = (filters.select("quotient", F.explode(F.arrays_zip("remainders", "counts")).alias("slot"))
               .groupBy("quotient", F.col("slot.remainders").alias("remainder"))
               .agg(F.sum("slot.counts").alias("n")))
-    repeated = merged.where("n > 1").select(
-        F.shiftleft(F.col("quotient").cast("long"), _REMAINDER_BITS).bitwiseOR(F.col("remainder")).alias("fingerprint"))
-    groups = (digests.join(repeated, "fingerprint", "left_semi")
+    repeated = cut_lineage(merged.where("n > 1").select(
+        F.shiftleft(F.col("quotient").cast("long"), _REMAINDER_BITS).bitwiseOR(F.col("remainder")).alias("fingerprint")),
+        "repeated-fingerprints")
+    groups = (digests.join(broadcast_if_small(repeated), "fingerprint", "left_semi")
               .groupBy("sha")
               .agg(F.count(F.lit(1)).alias("group_size"),
                    F.min(F.struct((-F.col("n_chars")).alias("shortness"), "doc_id")).alias("best"))
               .select("sha", "group_size", F.col("best.doc_id").alias("keep_id")))
+    groups = broadcast_if_small(cut_lineage(groups, "equal-texts"))
     grouped = F.col("group_size").isNotNull()
     keep_id = F.when(grouped, F.col("keep_id")).otherwise(F.col("doc_id"))
     return (digests.join(groups, "sha", "left")
