@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from retentia.llm.frames import free_name
 
 BATCH_BYTES = 8_000_000
+ENCODED_WORDS = 10_000
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
@@ -81,8 +82,11 @@ def _token_lengths(tokenizer, texts: pa.Array, batch_bytes: int) -> np.ndarray:
         end = max(row + 1, int(np.searchsorted(ends, before + batch_bytes, side="right")))
         words = pc.ascii_split_whitespace(texts[row:end])
         coded = words.flatten().dictionary_encode()
-        encoded = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-        sizes = np.fromiter((len(e.ids) for e in encoded), np.int64, len(encoded))
+        distinct = coded.dictionary.to_pylist()
+        # In steps, as encodings take far more room than the words.
+        sizes = np.array([len(encoding.ids) for at in range(0, len(distinct), ENCODED_WORDS)
+                          for encoding in tokenizer.encode_batch_fast(distinct[at:at + ENCODED_WORDS],
+                                                                      add_special_tokens=False)], np.int64)
         sums = np.append(0, np.cumsum(sizes[coded.indices.to_numpy()]))
         bounds = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))
         total[row:end] = np.diff(sums[bounds])
