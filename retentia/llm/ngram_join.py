@@ -1,7 +1,8 @@
 """Joining documents whose sets of word shingles overlap by Jaccard similarity.
 
 The join is a sparse product of the document by shingle matrix with itself,
-taken column by column. Shingles are ordered from rare to frequent, and only
+taken column by column. Shingles are ordered from rare to frequent, first by
+rough counts and then with the most frequent of the leading ones counted, and only
 the leading columns of a document take part: two similar documents must meet
 in one of them. Where they meet, both sizes and places bound the overlap that
 is still possible, and pairs below the needed overlap are discarded. The
@@ -29,7 +30,11 @@ from retentia.session import cut_lineage
 SHINGLE_WORDS = 5
 #: Least Jaccard similarity of linked documents, in percent.
 SIMILARITY = 80
+#: Most shingles that are told apart as frequent, beyond the rough counts.
+MAX_FREQUENT = 1_000_000
 _BUCKET_BITS = 18
+_FREQUENT_FROM = 12
+_LOW_BITS = np.uint64((1 << 56) - 1)
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -45,10 +50,10 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, size: int = S
     """
     texts = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    leads = lambda order: texts.mapInArrow(
-        _leading_shingles(order, similarity, size),
-        f"doc_id {id_type}, n_shingles long, set_a long, set_b long, lead array<long>")
-    sets = cut_lineage(leads(_frequency_order(texts, size)), "shingle-sets")
+    schema = f"doc_id {id_type}, n_shingles long, set_a long, set_b long, lead array<long>"
+    leads = lambda order, frequent: texts.mapInArrow(_leading_shingles(order, frequent, similarity, size), schema)
+    order = _frequency_order(texts, size)
+    sets = cut_lineage(leads(order, _frequent_shingles(leads(order, np.zeros(0, np.uint64)))), "shingle-sets")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = cut_lineage(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                           .agg(F.min("doc_id").alias("first_id")), "shingle-classes")
@@ -109,11 +114,10 @@ def _similar(texts: DataFrame, pairs: DataFrame, similarity: int, size: int) ->
     """The pairs whose sets are similar enough, counted on the whole sets."""
     pairs = cut_lineage(pairs, "shingle-pairs")
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "shingle-pair-ids")
-    # A repeated id keeps one of its texts here: ids name documents.
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, grams binary"
     sets = cut_lineage(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
-                       .mapInArrow(_whole_sets(size), f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, grams binary")
-                       .dropDuplicates(["doc_id"]), "shingle-pair-sets")
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
+                       .mapInArrow(_whole_sets(size), schema), "shingle-pair-sets")
+    both = (sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")).join(broadcast_if_small(pairs), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b"))
     linked = both.select("a", "b", "grams_a", "grams_b").mapInArrow(_linked(similarity), pairs.schema)
     return cut_lineage(linked, "shingle-links")
@@ -140,18 +144,32 @@ def _frequency_order(texts: DataFrame, size: int) -> np.ndarray:
     counts = (texts.select("text").mapInArrow(count, "bucket int, n long")
               .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
     order = np.zeros(1 << _BUCKET_BITS, np.uint8)
-    order[counts["bucket"]] = np.minimum(4 * np.log2(counts["n"].to_numpy(float)), 255)
+    order[counts["bucket"]] = np.minimum(4 * np.log2(counts["n"].to_numpy(float)), 254)
     return order
 
 
-def _leading_shingles(order: np.ndarray, similarity: int, size: int):
+def _frequent_shingles(sets: DataFrame) -> np.ndarray:
+    """Sorted low bits of the shingles that lead in many documents, ``MAX_FREQUENT`` at most."""
+    counts = cut_lineage(sets.select(F.explode("lead").alias("shingle")).groupBy("shingle")
+                         .agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= _FREQUENT_FROM), "frequent-shingles")
+    least = _FREQUENT_FROM
+    while counts.where(F.col("docs") >= least).count() > MAX_FREQUENT:
+        least *= 2
+    found = counts.where(F.col("docs") >= least).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
+    return np.unique(found.view(np.uint64) & _LOW_BITS)
+
+
+def _leading_shingles(order: np.ndarray, frequent: np.ndarray, similarity: int, size: int):
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, set_a, set_b, leads = [], [], [], []
             for grams, bounds in _slice_shingles(batch.column(1), size):
                 # Rare to frequent, then by hash: the same order in every document.
                 rank = order[(grams >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)].astype(np.uint64)
-                keys = (rank << np.uint64(56)) | (grams & np.uint64((1 << 56) - 1))
+                low = grams & _LOW_BITS
+                if len(frequent):
+                    rank[frequent[np.searchsorted(frequent, low).clip(max=len(frequent) - 1)] == low] = 255
+                keys = (rank << np.uint64(56)) | low
                 for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                     own = np.unique(keys[start:end])
                     sizes.append(len(own))
