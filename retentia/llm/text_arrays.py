@@ -136,7 +136,8 @@ def shingles(word_hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     with np.errstate(over="ignore"):
         for k in range(size):
             reach = max(len(word_hashes) - k, 0)
-            total[:reach] = total[:reach] * _BASE + np.where(left[:reach] > k, word_hashes[k:], np.uint64(0))
+            total *= _BASE
+            total[:reach] += np.where(left[:reach] > k, word_hashes[k:], np.uint64(0))
     keep = left >= size
     short = (counts[text_of_word] < size) & (left == counts[text_of_word])
     keep |= short
