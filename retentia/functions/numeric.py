@@ -56,7 +56,7 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 def pct_decimal(num: Column | str, den: Column | str, scale: int) -> Column:
     """100 * num / den on exact decimals, rounded half away from zero."""
-    # decimal(22,2) operands keep 12 fractional digits in the quotient, far
-    # below any rounding tie of the ratios this project reports.
-    value = F.try_divide(dec(col_(num), 22, 2) * F.lit(100), dec(col_(den), 22, 2))
+    # Operands keep 6 fractional digits, more than any stored amount or
+    # probability has, and leave the quotient enough for every rounding tie.
+    value = F.try_divide(dec(col_(num), 24, 6) * F.lit(100), dec(col_(den), 24, 6))
     return round_half_up(value, scale, 10)

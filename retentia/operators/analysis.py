@@ -93,12 +93,13 @@ def silent_decliners(usage: DataFrame, subs: DataFrame, customers: DataFrame, ti
               .groupBy("customer_id")
               .agg(F.max_by(F.struct("logins", "logins_3m_ago"), F.col("month_start")).alias("_u"))
               .select("customer_id", F.col("_u.logins").alias("logins_now"), "_u.logins_3m_ago"))
-    quiet = unique_tickets(tickets).where(F.col("created_at") >= F.lit(quiet_since)).select("customer_id")
+    # One row per account, so that an account with very many tickets is no burden on the join.
+    heard = tickets.where(F.col("created_at") >= F.lit(quiet_since)).select("customer_id").distinct()
     active = subs.where(F.col("status") == F.lit("Active")).select("customer_id", "subscription_id", "mrr")
     found = (latest.where(F.col("logins_now") < F.col("logins_3m_ago") * F.lit(0.5))
              .join(active, "customer_id")
              .join(customers.select("customer_id", "company_name"), "customer_id")
-             .join(quiet, "customer_id", "left_anti"))
+             .join(heard, "customer_id", "left_anti"))
     change = F.try_divide(dec(F.col("logins_now") - F.col("logins_3m_ago"), 20, 0) * 100,
                           dec(F.col("logins_3m_ago"), 20, 0))
     return (found.select("customer_id", "subscription_id", "company_name", "mrr",

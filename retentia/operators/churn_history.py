@@ -30,11 +30,13 @@ def _month_deltas(subs: DataFrame) -> DataFrame:
     start_m = _month("start_date")
     end_m = _month("end_date")
     # A subscription is active from its start month through its end month.
-    # One whose end month precedes its start month is never active.
+    # One whose end month precedes its start month is never active, so it
+    # neither starts nor leaves.
     leaves = F.col("end_date").isNotNull() & (end_m >= start_m)
+    starts = F.col("end_date").isNull() | (end_m >= start_m)
     events = subs.select(
         F.explode(F.array(
-            F.struct(start_m.alias("m"), F.lit(1).alias("d_n"), F.col("mrr").alias("d_mrr"),
+            F.struct(F.when(starts, start_m).alias("m"), F.lit(1).alias("d_n"), F.col("mrr").alias("d_mrr"),
                      F.lit(0).alias("c_n"), F.lit(0).cast("decimal(12,2)").alias("c_mrr")),
             F.struct(F.when(leaves, F.add_months(end_m, 1)).alias("m"), F.lit(-1).alias("d_n"),
                      (-F.col("mrr")).alias("d_mrr"), F.lit(0).alias("c_n"),

@@ -117,7 +117,7 @@ def top_accounts_share(fact: DataFrame, by: list[str], n: int = 20) -> DataFrame
     # ``cut`` has one row per group; NULL group values must match too.
     k, c_ = keyed.alias("k"), cut.alias("c")
     cond = [F.col(f"k.{c}").eqNullSafe(F.col(f"c.{c}")) for c in by]
-    totals = k.join(c_, cond, "left").select(*[F.col(f"k.{c}").alias(c) for c in by], "k.v", "c._cut")
+    totals = k.join(F.broadcast(c_), cond, "left").select(*[F.col(f"k.{c}").alias(c) for c in by], "k.v", "c._cut")
     return (totals.groupBy(*by)
             .agg(F.sum(F.when(F.col("v") >= F.col("_cut"), F.lit(1)).otherwise(0)).cast("bigint")
                  .alias("top_accounts"),

@@ -11,6 +11,9 @@ half away from zero only at the end.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,30 +180,26 @@ SORTABLE = ("customer_id", "mrr", "arr", "discount_pct", "tenure_months", "seats
 def action_page(scored: DataFrame, limit: int = 50, offset: int = 0, segment: str | None = None,
                 band: str | None = None, reason: str | None = None, search: str | None = None,
                 sort: str = "revenue_at_risk", threshold: float = config.AT_RISK_THRESHOLD) -> DataFrame:
-    """One page of at-risk accounts under optional filters and a case-insensitive
-    regex search on the display name, sorted descending by ``sort``."""
-    if not 1 <= limit <= 500:
-        raise ValueError("limit must be between 1 and 500")
-    if offset < 0:
-        raise ValueError("offset must not be negative")
-    df = scored.where(at_risk(threshold)).withColumn("company_name", display_name(F.col("customer_id")))
-    if segment:
-        df = df.where(F.col("segment") == F.lit(segment))
-    if band:
-        df = df.where(F.col("risk_band") == F.lit(band))
-    if reason:
-        df = df.where(F.col("primary_reason") == F.lit(reason))
-    if search:
-        df = df.where(F.col("company_name").rlike("(?i)" + search))
-    sort = sort if sort in SORTABLE else "revenue_at_risk"
-    total = df.agg(F.count(F.lit(1))).scalar()
-    order = [F.col(sort).desc(), F.col("customer_id").asc()]
-    page = df.orderBy(*order).offset(offset).limit(limit)
-    # The page holds at most 500 rows, so numbering it in one task is bounded.
-    position = F.row_number().over(Window.orderBy(*order))
-    return page.select(
-        position.cast("int").alias("position"), "customer_id", "company_name", "segment", "risk_band",
-        "primary_reason", "mrr", P, "revenue_at_risk", total.cast("bigint").alias("total"))
+    """Rows ``offset`` + 1 to ``offset`` + ``limit`` of the at-risk accounts that match.
+
+    ``segment``, ``band`` and ``reason`` must be equal if given; ``search`` is a
+    regular expression found anywhere in the display name, in any case. The
+    order is descending by ``sort``, or by revenue at risk if that is no
+    sortable column. ``total`` counts all matching accounts.
+    """
+    if limit not in range(1, 501) or offset < 0:
+        raise ValueError("a page has 1 to 500 rows and starts at offset 0 or later")
+    equal = {"segment": segment, "risk_band": band, "primary_reason": reason}
+    matches = [F.col(column) == value for column, value in equal.items() if value]
+    matches += [F.col("company_name").rlike(f"(?i){search}")] if search else []
+    found = scored.where(at_risk(threshold)).withColumn("company_name", display_name(F.col("customer_id")))
+    found = found.where(reduce(and_, matches, F.lit(True)))
+    by = [F.desc(sort if sort in SORTABLE else "revenue_at_risk"), F.asc("customer_id")]
+    rows = found.orderBy(*by).offset(offset).limit(limit)
+    # At most 500 rows are left to number.
+    return rows.select(F.row_number().over(Window.orderBy(*by)).alias("position"), "customer_id", "company_name",
+                       "segment", "risk_band", "primary_reason", "mrr", P, "revenue_at_risk",
+                       found.agg(F.count(F.lit(1))).scalar().alias("total"))
 
 
 def customer_detail(scored: DataFrame, ids: DataFrame) -> DataFrame:

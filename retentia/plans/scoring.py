@@ -8,6 +8,7 @@ in for the trained model wherever a result must be exactly reproducible.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from retentia.schemas import FEATURE_COLUMNS
 from retentia.sources.tables import latest_usage, load_warehouse, unique_invoices, unique_tickets
 
 
-def alive_accounts_job(spark: SparkSession, warehouse_dir: str, snap: dt.date = config.SCORE_DATE) -> DataFrame:
-    """Accounts alive at ``snap`` with their chosen subscription and attributes."""
-    return features.alive_accounts(load_warehouse(spark, warehouse_dir), snap)
+def alive_accounts_job(spark: SparkSession, warehouse_dir: str, snaps: tuple[dt.date, ...] = (
+        config.TRAIN_DATE, config.VALID_DATE, config.SCORE_DATE)) -> DataFrame:
+    """Accounts alive at each of ``snaps`` with their chosen subscription and attributes."""
+    return features.alive_accounts_at(load_warehouse(spark, warehouse_dir), list(snaps))
 
 
 def contract_features_job(spark: SparkSession, warehouse_dir: str, snap: dt.date = config.SCORE_DATE) -> DataFrame:
@@ -99,10 +101,12 @@ def trailing_window_aggregate_job(spark: SparkSession, warehouse_dir: str,
     return tickets.join(invoices, "customer_id").join(usage, "customer_id")
 
 
-def churn_label_job(spark: SparkSession, warehouse_dir: str, snap: dt.date = config.VALID_DATE) -> DataFrame:
-    """90-day churn label of every account alive at ``snap``."""
+def churn_label_job(spark: SparkSession, warehouse_dir: str,
+                    snaps: tuple[dt.date, ...] = (config.TRAIN_DATE, config.VALID_DATE)) -> DataFrame:
+    """90-day churn label of every account alive at each of ``snaps``."""
     t = load_warehouse(spark, warehouse_dir)
-    return features.churn_label(features.alive_accounts(t, snap), t["churn_events"], snap)
+    labels = [features.churn_label(features.alive_accounts(t, snap), t["churn_events"], snap) for snap in snaps]
+    return reduce(DataFrame.unionAll, labels)
 
 
 def feature_snapshot_job(spark: SparkSession, warehouse_dir: str, snap: dt.date | str = config.SCORE_DATE,

@@ -62,19 +62,23 @@ def merge_day_batches(spark: SparkSession, usage: DataFrame, store_path: str, le
     """Merge ``usage`` split into batches by the calendar day of ``loaded_at``,
     in arrival order, recording each merged day in a ledger.
 
-    A rerun skips days already in the ledger, so a stop after any step
-    resumes at the first unmerged day. Consecutive days are merged together
-    in steps of ``days_per_step`` (equivalent, as the merge is associative).
+    A rerun starts at the newest recorded day, which may have been merged
+    before all of its rows had arrived; merging rows again changes nothing.
+    Consecutive days are merged together in steps of ``days_per_step``
+    (equivalent, as the merge is associative).
     """
     day = F.to_date("loaded_at")
     done = (spark.read.parquet(ledger_path).select("batch_day") if _path_exists(spark, ledger_path)
             else spark.createDataFrame([], "batch_day date"))
     # Batch ids (calendar days) are metadata: one value per arrival day.
-    pending = [r[0] for r in usage.select(day.alias("batch_day")).distinct()
-               .join(done, "batch_day", "left_anti").orderBy("batch_day").collect()]
+    newest = done.agg(F.max("batch_day")).first()[0]
+    arrived = usage if newest is None else usage.where(F.col("loaded_at") >= F.lit(newest).cast("timestamp"))
+    pending = [r[0] for r in arrived.select(day.alias("batch_day")).distinct().orderBy("batch_day").collect()]
     for i in range(0, len(pending), days_per_step):
         step = pending[i:i + days_per_step]
-        batch = usage.where(day.isin(*step))
+        # A range of the column itself reaches the scan as a filter.
+        batch = arrived.where((F.col("loaded_at") >= F.lit(step[0]).cast("timestamp"))
+                              & (F.col("loaded_at") < F.date_add(F.lit(step[-1]), 1).cast("timestamp")))
         merge_into_store(spark, batch, store_path)
         spark.createDataFrame([(d,) for d in step], "batch_day date").write.mode("append").parquet(ledger_path)
     return read_store(spark, store_path)

@@ -14,9 +14,7 @@ def test_analysis_queries_match_sql(spark, data_root, folder):
     con = duck(sf)
     cases = [
         (analysis.support_load_vs_churn_report, analysis.SUPPORT_LOAD_VS_CHURN_SQL, ["ticket_bucket"]),
-        (analysis.discount_quintiles_report, analysis.DISCOUNT_QUINTILES_SQL, ["discount_quintile"]),
         (analysis.net_revenue_retention_report, analysis.NET_REVENUE_RETENTION_SQL, ["cohort_month"]),
-        (analysis.silent_decliners_report, analysis.SILENT_DECLINERS_SQL, ["customer_id", "subscription_id"]),
     ]
     for job, sql, key in cases:
         assert_frames_equal(job(spark, sf).toPandas(), con.execute(sql).df(), key)

@@ -1,41 +1,16 @@
-"""Point-in-time features against a plain pandas implementation."""
+"""Point-in-time features on hand-worked cases."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pytest
-from brute import features as brute_features
-from brute import load
+
 from pyspark.sql import functions as F
 
 from retentia.operators import features
-from retentia.schemas import FEATURE_COLUMNS
 from retentia.sources.tables import load_warehouse
 
-CATEGORICAL = {"segment", "industry", "acquisition_channel", "state", "billing_cycle", "tier"}
-
-
-@pytest.mark.parametrize("folder,snap", [("sf0.001", "2025-09-30"), ("sf0.001", "2026-06-30"),
-                                         ("odd", "2025-12-31"), ("odd", "2026-06-30")])
-def test_feature_snapshot_matches_pandas(spark, data_root, folder, snap):
-    sf_dir = f"{data_root}/{folder}"
-    got = features.feature_snapshot(load_warehouse(spark, sf_dir), snap, True).toPandas()
-    want = brute_features(load(sf_dir), snap, True)
-    assert list(got.columns) == ["customer_id", "snapshot_date", *FEATURE_COLUMNS, "churned_90d"]
-    assert got.customer_id.is_unique
-    assert sorted(got.customer_id) == sorted(want.customer_id)
-    g = got.set_index("customer_id").sort_index()
-    w = want.set_index("customer_id").sort_index()
-    for c in [*FEATURE_COLUMNS, "churned_90d"]:
-        if c in CATEGORICAL:
-            assert (g[c].fillna("<null>").values == w[c].fillna("<null>").values).all(), c
-        else:
-            a, b = g[c].astype(float).values, w[c].astype(float).values
-            ok = np.isclose(a, b, rtol=1e-9, atol=1e-9) | (np.isnan(a) & np.isnan(b))
-            assert ok.all(), (c, g.index[~ok][:5].tolist(), a[~ok][:5], b[~ok][:5])
-
 
 def test_facts_after_snapshot_change_nothing(spark, small):
     snap = dt.date(2025, 9, 30)

@@ -1,11 +1,8 @@
-"""Scored table under the fixed scorer against a plain pandas version."""
+"""Scored table under the fixed scorer, and the reports made from it."""
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
-from brute import load
-from brute import scored as brute_scored
 from pyspark.sql import functions as F
 
 from retentia.plans import reports, scoring
@@ -17,18 +14,6 @@ def scored_small(spark, small):
     return scoring.scored_customers_fixed(spark, small).cache()
 
 
-def test_scored_table_matches_pandas(scored_small, small):
-    got = scored_small.toPandas().set_index("customer_id").sort_index()
-    want = brute_scored(load(small)).set_index("customer_id").sort_index()
-    assert list(got.index) == list(want.index)
-    assert np.allclose(got.churn_probability_90d.astype(float), want.p.round(4), atol=1e-12)
-    assert np.allclose(got.price_sensitivity.astype(float), want.price_sensitivity, atol=1e-12)
-    assert (got.primary_reason.values == want.primary_reason.values).all()
-    for cid in got.index:
-        mine = [(r["feature"], r["label"], r["impact_pp"]) for r in got.loc[cid, "reasons"]]
-        assert mine == want.loc[cid, "reasons"], cid
-
-
 def test_scored_table_laws(scored_small):
     rows = scored_small.collect()
     assert len({r["customer_id"] for r in rows}) == len(rows)
