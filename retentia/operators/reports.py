@@ -140,7 +140,7 @@ def action_list(scored: DataFrame, customers: DataFrame, threshold: float = conf
         "customer_id", "company_name", "segment", "tier", "state", "mrr", "arr", P, "risk_band",
         "revenue_at_risk", "primary_reason", "reasons", "discount_pct",
         round_half_up(F.col("seat_utilisation") * 100, 1, 10).alias("seat_util_pct"),
-        "t90_tickets", "tenure_months", "priority_rank")
+        "t90_tickets", "tenure_months", F.col("priority_rank").cast("int"))
 
 
 def histogram_bin(p: F.Column, bins: int) -> F.Column:
@@ -234,7 +234,7 @@ def risk_pareto(scored: DataFrame, customers: DataFrame, share: float = 0.8) ->
                                  "revenue_at_risk", "_cum", rank_name="rn")
     kept = running.where(F.col("_cum") <= total * F.lit(share).cast("decimal(3,2)"))
     return kept.select(
-        "rn", "customer_id", "company_name",
+        F.col("rn").cast("int"), "customer_id", "company_name",
         round_half_up("revenue_at_risk", 0).alias("revenue_at_risk"),
         pct_decimal("_cum", total, 1).alias("cumulative_pct_of_risk"))
 
