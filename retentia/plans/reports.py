@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from retentia import config
 from retentia.operators import churn_history, measures, offers, reports, star
 from retentia.plans.scoring import scored_customers_fixed
-from retentia.session import output_path
-from retentia.sources.sinks import write_table
+from retentia.sources.sinks import mark_complete, new_version, output_table
 from retentia.sources.tables import read_table
 
 
@@ -151,8 +150,9 @@ def risk_histogram_approx_quantiles_report(spark: SparkSession, warehouse_dir: s
 
 def bi_star_export_job(spark: SparkSession, warehouse_dir: str, as_of: dt.date = config.AS_OF,
                        scored: DataFrame | None = None) -> DataFrame:
-    """Write the BI star schema (three dimensions, three facts), replacing an
-    earlier export, and report the rows written per table."""
+    """Write the BI star schema (three dimensions, three facts) and report the
+    rows written per table. Readers get it once all its tables have passed the
+    check of references."""
     subs = read_table(spark, warehouse_dir, "subscriptions")
     customers = read_table(spark, warehouse_dir, "customers")
     plans = read_table(spark, warehouse_dir, "plans")
@@ -165,10 +165,11 @@ def bi_star_export_job(spark: SparkSession, warehouse_dir: str, as_of: dt.date =
         "fact_monthly": churn_history.fact_monthly(subs, as_of),
         "fact_cohort": churn_history.fact_cohort(subs, as_of, 24),
     }
+    star_path = new_version(output_table(spark, "bi_star", warehouse_dir))
     counts, written = [], {}
     for name, df in tables.items():
-        path = output_path(spark, "bi_star", name)
-        write_table(df, path)
+        path = f"{star_path}/{name}"
+        df.write.parquet(path)
         written[name] = spark.read.parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
@@ -180,6 +181,7 @@ def bi_star_export_job(spark: SparkSession, warehouse_dir: str, as_of: dt.date =
                 .join(written["dim_plan"].select("tier"), "tier", "left_anti").count())
     if dangling:
         raise ValueError(f"{dangling} scored facts reference a missing date or tier")
+    mark_complete(spark, star_path)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

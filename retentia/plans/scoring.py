@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from retentia import config
 from retentia.operators import features, scoring
-from retentia.session import cut_lineage, output_path
-from retentia.sources.sinks import read_partition, write_partitions
+from retentia.session import cut_lineage
+from retentia.sources.sinks import output_table, write_version
 from retentia.schemas import FEATURE_COLUMNS
 from retentia.sources.tables import latest_usage, load_warehouse, unique_invoices, unique_tickets
 
@@ -111,17 +111,14 @@ def churn_label_job(spark: SparkSession, warehouse_dir: str,
 
 def feature_snapshot_job(spark: SparkSession, warehouse_dir: str, snap: dt.date | str = config.SCORE_DATE,
                          with_label: bool = True) -> DataFrame:
-    """Build the feature snapshot at ``snap``, write it as that date's
-    partition of the snapshot table (replacing an earlier run) and return the
-    written rows."""
+    """Build the feature snapshot at ``snap``, write it as that date's slice
+    of the snapshot table and return the written rows."""
     snap = features.as_snapshot_date(snap)
     t = load_warehouse(spark, warehouse_dir)
-    path = output_path(spark, "feature_snapshots", "labelled" if with_label else "unlabelled")
-    write_partitions(features.feature_snapshot(t, snap, with_label), path, "snapshot_date")
-    written = read_partition(spark, path, "snapshot_date", snap)
+    root = output_table(spark, "feature_snapshots/" + ("labelled" if with_label else "unlabelled"), warehouse_dir)
+    written = write_version(features.feature_snapshot(t, snap, with_label), root, snap.isoformat())
     label = ["churned_90d"] if with_label else []
-    return written.select("customer_id", F.col("snapshot_date").cast("date").alias("snapshot_date"),
-                          *FEATURE_COLUMNS, *label)
+    return written.select("customer_id", "snapshot_date", *FEATURE_COLUMNS, *label)
 
 
 SNAPSHOTS = (("train", config.TRAIN_DATE, True), ("valid", config.VALID_DATE, True),
@@ -129,18 +126,16 @@ SNAPSHOTS = (("train", config.TRAIN_DATE, True), ("valid", config.VALID_DATE, Tr
 
 
 def snapshot_panel_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Write the train, valid and score snapshots (overwriting earlier runs)
-    and report each one's size and churn rate."""
+    """Write the train, valid and score snapshots and report each one's
+    size and churn rate."""
     t = load_warehouse(spark, warehouse_dir)
     # One pass over the facts for all three dates, materialised once.
     panel = cut_lineage(features.feature_snapshots(t, [snap for _, snap, _ in SNAPSHOTS], True), "panel")
     reports = []
     for name, snap, labelled in SNAPSHOTS:
-        path = output_path(spark, "snapshot_panel", name)
         snapshot = panel.where(F.col("snapshot_date") == F.lit(snap))
         snapshot = snapshot if labelled else snapshot.drop("churned_90d")
-        snapshot.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
+        written = write_version(snapshot, output_table(spark, "snapshot_panel", warehouse_dir), name)
         rate = F.avg(F.col("churned_90d").cast("double")) if labelled else F.lit(None).cast("double")
         reports.append(written.agg(F.count(F.lit(1)).alias("accounts"), rate.alias("churn_rate"))
                        .select(F.lit(name).alias("snapshot_name"), F.lit(snap).alias("snapshot_date"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from retentia.operators import quality
 from retentia.schemas import SOURCE_SCHEMAS
-from retentia.session import output_path
-from retentia.sources.sinks import write_table
+from retentia.session import cut_lineage
+from retentia.sources.sinks import mark_complete, new_version, output_table
 from retentia.sources.tables import SOURCE_TABLES, load_warehouse
 
 
@@ -30,21 +30,21 @@ def warehouse_load_job(spark: SparkSession, warehouse_dir: str, fmt: str = "parq
 
     Per table: read with the declared schema, drop exact repeats (and
     superseded usage restatements), normalise enumerated text, quarantine rows
-    that break a declared rule, write the clean rows and the quarantine (each
-    replacing the previous load), register the tables and refresh their
-    statistics. Returns rows read, dropped, quarantined and loaded per table.
+    that break a declared rule, write the clean rows and the quarantine to a
+    new folder, register the tables there and refresh their statistics. Returns rows read, dropped, quarantined and loaded per table.
     """
     raw = load_warehouse(spark, warehouse_dir, fmt)
     cleaned = {n: quality.normalise_enums(n, quality.deduplicate(n, raw[n])) for n in SOURCE_TABLES}
-    root = target or output_path(spark, "warehouse")
+    root = new_version(target or output_table(spark, "warehouse", warehouse_dir))
     reports = []
     for name in SOURCE_TABLES:
-        checked = quality.broken_rules(name, cleaned[name], cleaned)
+        checked = cut_lineage(quality.broken_rules(name, cleaned[name], cleaned), f"checked-{name}")
+        cleaned[name] = checked.drop("_broken")
         good_path, bad_path = f"{root}/{name}", f"{root}/_quarantine/{name}"
-        write_table(checked.where(F.size("_broken") == 0).select(*SOURCE_SCHEMAS[name].fieldNames()), good_path)
+        checked.where(F.size("_broken") == 0).select(*SOURCE_SCHEMAS[name].fieldNames()).write.parquet(good_path)
         bad = checked.where(F.size("_broken") > 0)
-        write_table(bad.select(F.lit(name).alias("table_name"), F.array_join("_broken", ",").alias("rule"),
-                               F.to_json(F.struct(*SOURCE_SCHEMAS[name].fieldNames())).alias("row")), bad_path)
+        bad.select(F.lit(name).alias("table_name"), F.array_join("_broken", ",").alias("rule"),
+                   F.to_json(F.struct(*SOURCE_SCHEMAS[name].fieldNames())).alias("row")).write.parquet(bad_path)
         spark.sql(f"DROP TABLE IF EXISTS {name}_loaded")
         spark.sql(f"CREATE TABLE {name}_loaded USING parquet LOCATION '{good_path}'")
         spark.sql(f"ANALYZE TABLE {name}_loaded COMPUTE STATISTICS")
@@ -56,4 +56,5 @@ def warehouse_load_job(spark: SparkSession, warehouse_dir: str, fmt: str = "parq
             F.lit(name).alias("table_name"), F.col("n").alias("rows_read"),
             (F.col("n") - kept.scalar()).alias("repeats_dropped"),
             quarantined.alias("rows_quarantined"), loaded.alias("rows_loaded")))
+    mark_complete(spark, root)
     return reduce(DataFrame.unionByName, reports)

@@ -1,36 +1,62 @@
-"""Writing job outputs so that reruns replace rather than duplicate.
+"""Writing job outputs so that readers never see a part of one.
 
-Whole tables are written with ``overwrite``; tables that accumulate one slice
-per run date are partitioned by that date and written with dynamic partition
-overwrite, which replaces only the partitions present in the new data. Both
-go through Spark's commit protocol, so a failed or restarted write never
-leaves a half-written partition visible.
+Every run writes to a new folder below the table's root and lists it there
+once it is whole. Readers take the newest listed folder, so runs can overlap,
+and one that stops leaves the last complete output in place. A table that
+grows by slices, such as scoring dates, lists a folder for each slice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentia.session import output_path, unique_run_id
+
+WHOLE = "whole"
+
+
+def output_table(spark: SparkSession, name: str, warehouse_dir: str) -> str:
+    """Root folder of the output ``name`` computed from the tables in ``warehouse_dir``."""
+    return output_path(spark, name, hashlib.sha1(warehouse_dir.rstrip("/").encode()).hexdigest()[:12])
+
+
+def new_version(root: str) -> str:
+    """A folder that no other run writes to; names sort by the time of the call."""
+    return f"{root}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{unique_run_id()}"
+
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def mark_complete(spark: SparkSession, version: str, slices: dict[str, str] | None = None) -> None:
+    """List ``version``, or the folders in it that hold each slice, for readers."""
+    root, name = version.rsplit("/", 1)
+    (spark.createDataFrame(list((slices or {WHOLE: version}).items()), "slice string, path string")
+     .coalesce(1).write.parquet(f"{root}/complete/version={name}"))
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
-    """Replace the ``partition_col`` partitions of ``df`` at ``path``, keeping others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).format(fmt).save(path))
+def complete_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Newest complete folder of every slice; empty if nothing was completed yet."""
+    try:
+        listed = spark.read.schema("slice string, path string").parquet(f"{root}/complete")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["slice"]: r["path"] for r in listed.groupBy("slice").agg(F.max("path").alias("path")).collect()}
 
 
-def read_partition(spark: SparkSession, path: str, partition_col: str, value, fmt: str = "parquet") -> DataFrame:
-    """Read one partition (pruned by the partition filter) of a written table."""
-    return spark.read.format(fmt).load(path).where(F.col(partition_col) == F.lit(value))
+def write_version(df: DataFrame, root: str, slice_name: str = WHOLE) -> DataFrame:
+    """Write ``df`` as the newest version of a slice and return the written rows."""
+    path = new_version(root)
+    df.write.parquet(path)
+    mark_complete(df.sparkSession, path, {slice_name: path})
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv_copy(df: DataFrame, path: str, json_cols: tuple[str, ...] = ()) -> None:
     """Headed, quoted CSV copy; nested columns are written as JSON text."""
     flat = df.select(*[F.to_json(F.col(c)).alias(c) if c in json_cols else F.col(c) for c in df.columns])
-    (flat.write.mode("overwrite").option("header", True).option("quoteAll", True)
-     .option("escape", '"').csv(path))
+    flat.write.option("header", True).option("quoteAll", True).option("escape", '"').csv(path)

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over arriving facts.
 
 Each job reads a streaming DataFrame of arriving rows (in any micro-batch
-cut), keeps its state in the query's checkpoint folder, and publishes its
-result table from ``foreachBatch`` in ``update`` mode, rewriting only the
-partitions holding groups the batch changed.
+cut), keeps its state in the query's checkpoint folder, and adds the groups
+that a micro-batch changed to a log of changes. Reading the result takes each
+group's latest values, so the work of a batch follows its own size and a stop
+loses nothing that an earlier batch wrote.
 Repeated rows are removed with streaming ``dropDuplicates`` on the business
 key; no watermark drops late rows, so the state of the dedupe is bounded by
 the window a job keeps (the support features keep 365 days of tickets).
@@ -15,10 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retentia.operators import features
+from retentia.schemas import USAGE_MONTHLY
 from retentia.streaming.merge import merge_into_store, read_store
 
 
@@ -29,43 +33,24 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _upsert_sink(path: str, keys: list[str], part: F.Column):
-    """foreachBatch writer for ``update`` output: the batch holds the new
-    values of the groups it changed; only the partitions (``part`` of the
-    keys) those groups fall in are read, replaced and rewritten."""
+def _change_log(path: str):
+    """foreachBatch writer for ``update`` output: the new values of the groups
+    a batch changed go to a folder of its own, which a repeated batch rewrites."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        session = batch.sparkSession
-        changed = batch.withColumn("_part", part)
-        staged = f"{path}__staging"
-        if _exists(session, path):
-            touched = changed.select("_part").distinct()
-            current = session.read.parquet(path).join(touched, "_part", "left_semi")
-            kept = current.join(changed.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(changed.select(*current.columns))
-        else:
-            merged = changed
-        merged.write.mode("overwrite").parquet(staged)
-        (session.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_part").parquet(path))
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from retentia.streaming.merge import _path_exists
-    return _path_exists(spark, path)
-
-
-def _read_result(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The published result, or an empty table when nothing has arrived."""
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def _buckets(col: str, n: int = 64) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
+def _current(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The latest values of every group in a change log; no rows if nothing has arrived."""
+    try:
+        log = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    values = F.struct(*[c for c in schema.fieldNames() if c not in keys])
+    return log.groupBy(*keys).agg(F.max_by(values, "batch").alias("_latest")).select(*keys, "_latest.*")
 
 
 def support_features_stream(spark: SparkSession, tickets: DataFrame, alive: DataFrame, snap: dt.date,
@@ -95,8 +80,8 @@ def support_features_stream(spark: SparkSession, tickets: DataFrame, alive: Data
         F.sum("csat_score").alias("_csat365"),
         F.count("csat_score").alias("_ncsat365"))
     _run(sums.writeStream.outputMode("update")
-         .foreachBatch(_upsert_sink(out_path, ["customer_id"], _buckets("customer_id"))), checkpoint)
-    state = _read_result(spark, out_path, sums.schema).select(
+         .foreachBatch(_change_log(out_path)), checkpoint)
+    state = _current(spark, out_path, sums.schema, ["customer_id"]).select(
         "customer_id", "t90_tickets", "t90_high_sev", "t90_escalations",
         (F.col("_csat90").cast("double") / F.col("_ncsat90")).alias("t90_avg_csat"),
         (F.col("_res90").cast("double") / F.col("_nres90")).alias("t90_avg_resolution_h"),
@@ -108,7 +93,7 @@ def support_features_stream(spark: SparkSession, tickets: DataFrame, alive: Data
 def severity_group(severity: F.Column) -> F.Column:
     """Trimmed severity with an upper-case first letter, else 'Unknown'."""
     t = F.trim(severity)
-    norm = F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 20)))
+    norm = F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substr(t, F.lit(2))))
     return F.when(norm.isin("Low", "Medium", "High", "Critical"), norm).otherwise(F.lit("Unknown"))
 
 
@@ -120,18 +105,18 @@ def ticket_volume_stream(spark: SparkSession, tickets: DataFrame, checkpoint: st
         F.count(F.lit(1)).alias("tickets"), F.sum("is_escalated").alias("escalations"),
         F.sum("csat_score").alias("_csat"), F.count("csat_score").alias("_ncsat"))
     _run(daily.writeStream.outputMode("update")
-         .foreachBatch(_upsert_sink(out_path, ["created_at", "severity_group"], F.trunc("created_at", "month"))),
-         checkpoint)
-    return _read_result(spark, out_path, daily.schema).select(
+         .foreachBatch(_change_log(out_path)), checkpoint)
+    return _current(spark, out_path, daily.schema, ["created_at", "severity_group"]).select(
         "created_at", "severity_group", F.col("tickets").cast("bigint"), F.col("escalations").cast("bigint"),
         (F.col("_csat").cast("double") / F.col("_ncsat")).alias("avg_csat"))
 
 
 def monthly_usage_totals(store: DataFrame) -> DataFrame:
-    """Per month: reporting and active accounts and summed usage."""
+    """Per month: reporting and active accounts and summed usage of a store
+    that holds one row per account and month."""
     return store.groupBy("month_start").agg(
-        F.count_distinct("customer_id").alias("reporting_accounts"),
-        F.count_distinct(F.when(F.col("logins") > 0, F.col("customer_id"))).alias("active_accounts"),
+        F.count("customer_id").alias("reporting_accounts"),
+        F.count(F.when(F.col("logins") > 0, F.col("customer_id"))).alias("active_accounts"),
         F.sum("logins").cast("bigint").alias("logins"),
         F.sum("seats_active").cast("bigint").alias("active_seats"),
         F.sum("api_calls").cast("bigint").alias("api_calls"))
@@ -142,23 +127,18 @@ def usage_month_stream(spark: SparkSession, usage: DataFrame, checkpoint: str, s
     """Monthly usage totals maintained from a usage stream with restatements.
 
     Each micro-batch is merged into the keyed usage store (latest
-    ``loaded_at`` wins) and the totals of the months it touched are
-    recomputed and rewritten; re-running a batch after a restart is harmless.
+    ``loaded_at`` wins) and the totals of the months it touched are computed
+    again; re-running a batch after a restart is harmless.
     """
+    write_totals = _change_log(totals_path)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         # The months a batch touches are a short list (calendar months).
-        months = batch.select("month_start").distinct().collect()
-        if not months:
-            return
+        months = [str(r[0]) for r in batch.select("month_start").distinct().collect()]
         merge_into_store(session, batch, store_path)
-        touched = [r[0] for r in months]
-        totals = monthly_usage_totals(read_store(session, store_path).where(F.col("month_start").isin(*touched)))
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_start").parquet(totals_path))
+        write_totals(monthly_usage_totals(read_store(session, store_path, months)), batch_id)
 
     _run(usage.writeStream.foreachBatch(apply), checkpoint)
-    empty = "month_start date, reporting_accounts long, active_accounts long, logins long, active_seats long, " \
-            "api_calls long"
-    return _read_result(spark, totals_path, empty).select(
-        "month_start", "reporting_accounts", "active_accounts", "logins", "active_seats", "api_calls")
+    totals = monthly_usage_totals(spark.createDataFrame([], USAGE_MONTHLY)).schema
+    return _current(spark, totals_path, totals, ["month_start"])

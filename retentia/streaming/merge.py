@@ -6,21 +6,21 @@ key, the row with the latest ``loaded_at``. Because "latest wins" is
 associative and idempotent, batches can be merged in any grouping and a batch
 merged twice (a restart after a stop) changes nothing.
 
-The store is partitioned by ``month_start``; a merge rewrites only the month
-partitions its batch touches (dynamic partition overwrite), so the work per
-batch follows the batch, not the size of the store.
+The store holds one folder per month. A merge writes new folders for the
+months its batch touches and then lists them all at once, so the work per
+batch follows the batch, and a stop at any point loses no row.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.schemas import USAGE_MONTHLY
+from retentia.sources.sinks import complete_versions, mark_complete, new_version
 from retentia.sources.tables import latest_usage
 
-KEY = ("customer_id", "month_start")
-
 
 def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Rows of ``current`` and ``updates`` reduced to the latest per key."""
@@ -28,33 +28,30 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_usage(current.select(*cols).unionByName(updates.select(*cols)))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def merge_into_store(spark: SparkSession, updates: DataFrame, store_path: str) -> None:
+    """Merge ``updates`` into the store at ``store_path``, month by month."""
+    month = F.coalesce(F.col("month_start").cast("string"), F.lit("none"))
+    # Calendar months are few, whatever the number of accounts.
+    touched = [r[0] for r in updates.select(month).distinct().collect()]
+    if not touched:
+        return
+    stored = complete_versions(spark, store_path)
+    merged = merge_latest(_read_months(spark, [stored[m] for m in touched if m in stored]), updates)
+    version = new_version(store_path)
+    merged.withColumn("month", month).write.partitionBy("month").parquet(version)
+    mark_complete(spark, version, {m: f"{version}/month={m}" for m in touched})
+
 
+def read_store(spark: SparkSession, store_path: str, months: list[str] | None = None) -> DataFrame:
+    """The stored usage table, or only the given months (ISO dates) of it."""
+    stored = complete_versions(spark, store_path)
+    return _read_months(spark, [path for m, path in stored.items() if months is None or m in months])
 
-def merge_into_store(spark: SparkSession, updates: DataFrame, store_path: str) -> None:
-    """Merge ``updates`` into the month-partitioned store at ``store_path``."""
-    updates = updates.select(*USAGE_MONTHLY.fieldNames())
-    if _path_exists(spark, store_path):
-        touched = updates.select("month_start").distinct()
-        # Only the touched months are read back and rewritten.
-        current = spark.read.schema(USAGE_MONTHLY).parquet(store_path).join(touched, "month_start", "left_semi")
-        merged = merge_latest(current, updates)
-    else:
-        merged = latest_usage(updates)
-    # Materialise before overwriting the partitions the merge has just read.
-    staged_path = f"{store_path}__staging"
-    merged.write.mode("overwrite").parquet(staged_path)
-    (spark.read.parquet(staged_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month_start").parquet(store_path))
-
-
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored usage table, columns in declared order."""
-    return spark.read.parquet(store_path).select(*USAGE_MONTHLY.fieldNames())
+
+def _read_months(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], USAGE_MONTHLY)
+    return spark.read.schema(USAGE_MONTHLY).parquet(*paths)
 
 
 def merge_day_batches(spark: SparkSession, usage: DataFrame, store_path: str, ledger_path: str,
@@ -68,10 +65,8 @@ def merge_day_batches(spark: SparkSession, usage: DataFrame, store_path: str, le
     (equivalent, as the merge is associative).
     """
     day = F.to_date("loaded_at")
-    done = (spark.read.parquet(ledger_path).select("batch_day") if _path_exists(spark, ledger_path)
-            else spark.createDataFrame([], "batch_day date"))
     # Batch ids (calendar days) are metadata: one value per arrival day.
-    newest = done.agg(F.max("batch_day")).first()[0]
+    newest = _newest_day(spark, ledger_path)
     arrived = usage if newest is None else usage.where(F.col("loaded_at") >= F.lit(newest).cast("timestamp"))
     pending = [r[0] for r in arrived.select(day.alias("batch_day")).distinct().orderBy("batch_day").collect()]
     for i in range(0, len(pending), days_per_step):
@@ -82,3 +77,12 @@ def merge_day_batches(spark: SparkSession, usage: DataFrame, store_path: str, le
         merge_into_store(spark, batch, store_path)
         spark.createDataFrame([(d,) for d in step], "batch_day date").write.mode("append").parquet(ledger_path)
     return read_store(spark, store_path)
+
+
+def _newest_day(spark: SparkSession, ledger_path: str):
+    try:
+        return spark.read.schema("batch_day date").parquet(ledger_path).agg(F.max("batch_day")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
