@@ -34,6 +34,7 @@ GRAM = 64
 #: Differing contexts of one gram up to which its windows are compared within a task.
 MAX_KINDS = 20_000
 _TASK_CONTEXTS = 40_000
+_HASHED_RUNS = 4_000
 _POSITION_BITS = 22
 _STARTS = "doc_id {id}, start int, n int"
 
@@ -169,24 +170,35 @@ def _cut_contexts(length: int):
 
 def _windows(rows: pa.RecordBatch | pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, number within the run, hash) of every window of the rows."""
-    counts = rows.column("n").to_numpy().astype(np.int64)
+    counts = rows.column("n").to_numpy()
+    row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    within = np.arange(len(row), dtype=np.int32) - (np.cumsum(counts) - counts).astype(np.int32)[row]
+    # Hashing takes many times the memory of the bytes, so it goes through a few rows at a time.
+    hashes = [_window_hashes(rows.slice(at, _HASHED_RUNS), length) for at in range(0, len(counts), _HASHED_RUNS)]
+    return row, within, np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+
+
+def _window_hashes(rows: pa.RecordBatch | pa.Table, length: int) -> np.ndarray:
     data = np.frombuffer(b"".join(rows.column("bytes").to_pylist()), np.uint8)
-    row = np.repeat(np.arange(len(counts)), counts)
-    before = np.cumsum(counts) - counts
-    within = np.arange(len(row)) - before[row]
-    starts = (before + np.arange(len(counts)) * (length - 1))[row] + within
-    return row, within, _hashes(_hash_sums(data), starts, starts + length)
+    counts = rows.column("n").to_numpy().astype(np.int64)
+    # Between the windows of two runs lie the last bytes of the first run's last window.
+    starts = np.arange(counts.sum()) + np.repeat(np.arange(len(counts)) * (length - 1), counts)
+    return _hashes(_hash_sums(data), starts, starts + length)
 
 
 def _repeated_in_task(length: int):
     def repeated(rows: pa.Table) -> pa.Table:
         row, within, window = _windows(rows, length)
-        gram = rows.column("gram").to_numpy().view(np.uint64)
-        _, same, places = np.unique(mix(window ^ mix(gram)[row]), return_inverse=True, return_counts=True)
+        gram = mix(rows.column("gram").to_numpy().view(np.uint64))
+        _, same, places = np.unique(mix(window ^ gram[row]), return_inverse=True, return_counts=True)
         hit = np.flatnonzero((places[same] > 1) & rows.column("open").to_numpy()[row])
-        return pa.table({"doc_id": rows.column("doc_id").take(pa.array(row[hit])),
-                         "start": (rows.column("start").to_numpy()[row[hit]] + within[hit]).astype(np.int32),
-                         "n": np.ones(len(hit), np.int32)})
+        # Adjacent windows of a run are reported together.
+        first = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(row[hit]) > 0))[:len(hit)])
+        n = np.diff(np.append(first, len(hit)))
+        begin = hit[first]
+        return pa.table({"doc_id": rows.column("doc_id").take(pa.array(row[begin])),
+                         "start": (rows.column("start").to_numpy()[row[begin]] + within[begin]).astype(np.int32),
+                         "n": n.astype(np.int32)})
     return repeated
 
 
