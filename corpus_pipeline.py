@@ -27,10 +27,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = near_duplicates(docs)
-    copies = cut_lineage(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near copies, once if its row is repeated."""
+    groups = cut_lineage(near_duplicates(docs), "near-copies")
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    firsts = docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    repeated = cut_lineage(groups.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+                           .where("rows > 1").select("doc_id"), "repeated-ids")
+    if not repeated.limit(1).count():
+        return firsts
+    repeated = broadcast_if_small(repeated)
+    once = firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return firsts.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

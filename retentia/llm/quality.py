@@ -58,7 +58,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     if not counts["target"].sum():
         target = corpus
     model = QualityModel(np.log(target / target.sum()) - np.log(corpus / corpus.sum()))
-    labelled = log_weights(docs.join(F.broadcast(sample), "doc_id"), model).select("_log_weight", "good").toPandas()
+    labelled = log_weights(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), model).select("_log_weight", "good").toPandas()
     return QualityModel(model.log_ratio, _best_cutoff(labelled["_log_weight"].to_numpy(), labelled["good"].to_numpy()))
 
 

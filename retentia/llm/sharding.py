@@ -49,16 +49,16 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, id_col: str
     directory = cut_lineage(cells.select("cell", depth.alias("depth")), "shard-directory")
     shard_bits = F.coalesce(*[F.when(F.col("depth") == bits, _bit_string(bucket(bits), bits))
                               for bits in range(first, last + 1)], _bit_string(F.col("cell"), last))
-    directory = directory.select(F.col("cell").alias("_cell"), shard_bits.alias("_bits"),
-                                 F.col("depth").isNull().alias("_crowded"))
+    directory = directory.select("cell", shard_bits.alias("bits"), F.col("depth").isNull().alias("crowded"))
 
-    placed = docs.withColumn("_cell", _prefix(F.xxhash64(id_col), last)).join(
-        broadcast_if_small(directory), "_cell", "left")
-    hashed = placed.withColumn(name, F.col("_bits"))
-    if directory.where("_crowded").limit(1).count():
-        crowded = _deal_pages(placed.where("_crowded").withColumn("_bytes", size), id_col, name, max_bytes)
-        hashed = hashed.where("not _crowded").unionByName(crowded.drop("_bytes"))
-    return hashed.drop("_cell", "_bits", "_crowded")
+    # Inside a struct, the columns of ``docs`` clash with no name used here.
+    placed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), size.alias("bytes"),
+                         _prefix(F.xxhash64(id_col), last).alias("cell")).join(broadcast_if_small(directory), "cell", "left")
+    named = lambda rows, shard: rows.select("row.*", shard.alias(name))
+    if not directory.where("crowded").limit(1).count():
+        return named(placed, F.col("bits"))
+    return named(placed.where("not crowded"), F.col("bits")).unionByName(
+        named(*_dealt_pages(placed.where("crowded"), max_bytes)))
 
 
 def write_shards(sharded: DataFrame, path: str, shard_col: str = "shard") -> None:
@@ -66,17 +66,17 @@ def write_shards(sharded: DataFrame, path: str, shard_col: str = "shard") -> Non
     sharded.repartition(shard_col).write.partitionBy(shard_col).parquet(path)
 
 
-def _deal_pages(rows: DataFrame, id_col: str, name: str, max_bytes: int) -> DataFrame:
-    """Number the pages of buckets that no further bit could split.
+def _dealt_pages(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, Column]:
+    """Rows of buckets that no further bit could split, and the name of each one's page.
 
     Texts of up to half the limit share pages that start at every half limit
     of the running total; a longer text has a page of its own.
     """
     half = max_bytes // 2
-    dealt = global_running_sum(rows, [F.col("_cell"), F.col(id_col), F.col("_bytes")], "_bytes", "_upto")
-    page = F.when(F.col("_bytes") > half, F.concat(F.lit("at"), F.col("_upto"))).otherwise(
-        F.floor((F.col("_upto") - F.col("_bytes")) / half).cast("string"))
-    return dealt.withColumn(name, F.concat_ws("-", "_bits", page)).drop("_upto")
+    dealt = global_running_sum(rows, [F.col("cell"), F.col("id"), F.col("bytes")], "bytes", "upto")
+    page = F.when(F.col("bytes") > half, F.concat(F.lit("at"), F.col("upto"))).otherwise(
+        F.floor((F.col("upto") - F.col("bytes")) / half).cast("string"))
+    return dealt, F.concat_ws("-", "bits", page)
 
 
 def _prefix(hash_value: Column | str, bits: int) -> Column:

@@ -151,7 +151,7 @@ def test_resampling_rejects_what_labels_reject(spark, nothing):
     junk = [(1000 + i, " ".join(["buy", "now!!"] * 25), 0) for i in range(50)]
     docs = spark.createDataFrame([r[:2] for r in good + junk] + [(5000, None), (5001, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in good[::2] + junk[::2]], "doc_id long, good int")
-    kept = {r["doc_id"] for r in resample(docs, labels).where("kept").collect()}
+    kept = {r["doc_id"] for r in resample(docs.withColumn("good", F.lit("x")), labels).where("kept").collect()}
     held_out = {r[0] for r in good[1::2]}
     assert len(kept & held_out) >= 0.9 * len(held_out) and not kept & ({r[0] for r in junk} | {5000, 5001})
     assert resample(nothing, labels).count() == 0
@@ -165,8 +165,11 @@ def test_shards_keep_their_limit(docs, texts, spark, nothing):
         by.setdefault(r["_shard"], []).append(sizes[r["doc_id"]])
     assert sum(map(len, by.values())) == len(texts)
     assert all(sum(s) <= 3000 or len([x for x in s if x]) == 1 for s in by.values())
-    copies = spark.range(40).selectExpr("7L doc_id", "repeat('x', 100) text")
-    assert all(r["count"] <= 5 for r in sharding.assign_shards(copies, 500).groupBy("shard").count().collect())
+    assert sharded.columns == [*docs.columns, "_shard"] and {r["_cell"] for r in sharded.collect()} == {"x"}
+    copies = spark.range(40).selectExpr("7L doc_id", "repeat('x', 100) text", "1 bits", "id crowded")
+    dealt = sharding.assign_shards(copies, 500)
+    assert dealt.columns == [*copies.columns, "shard"] and dealt.select("crowded").distinct().count() == 40
+    assert all(r["count"] <= 5 for r in dealt.groupBy("shard").count().collect())
     assert sharding.assign_shards(nothing).count() == 0
 
 
@@ -198,3 +201,10 @@ def test_urls_follow_the_longest_rule(spark):
     assert got[1][2:] == ("net/", "block") and got[2][2:] == ("org/fr/", "allow") and got[8][3] == "block"
     assert got[3][:3] == got[4][:3] == ("", "", None) and got[5][2] is None
     assert (got[6][3], got[7][3]) == ("block", "allow")
+
+
+def test_one_row_stays_of_each_group_of_near_copies(spark, docs, texts):
+    import corpus_pipeline
+    kept = [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs.unionAll(docs), "").collect()]
+    groups = {r["component_id"] for r in near_duplicates(docs).collect()}
+    assert sorted(kept) == sorted(groups)
