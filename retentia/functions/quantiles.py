@@ -2,53 +2,48 @@
 
 Spark's exact ``percentile`` aggregate keeps a map of every distinct value of a
 group in one task, which does not hold for a continuous feature over hundreds
-of millions of accounts. Here the values are globally ordered by range
-partitioning instead and numbered; the few wanted order statistics (two per
-requested quantile) are then picked with an equi-join on the row number
-against a broadcast table of the wanted positions, and interpolated.
+of millions of accounts. Here equal values are counted first, the distinct ones
+are ordered by range partitioning with a running count, and the few wanted
+order statistics (two per requested quantile) are the values whose share of
+the count covers the wanted position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentia.functions.ordering import global_row_number
+from retentia.functions.ordering import global_running_sum
 
 
-def exact_quantiles(values: DataFrame, group: str | None, value: str, tie: str, targets: DataFrame) -> DataFrame:
+def exact_quantiles(values: DataFrame, group: str | None, value: str, targets: DataFrame) -> DataFrame:
     """Linear-interpolation quantiles (position q (n - 1)), per group if given.
 
-    ``values`` holds the (group,) value and ``tie`` columns, ``tie`` making
-    the order total; NULL values are skipped. ``targets`` holds (group,) q
-    rows and is small (one row per requested quantile). Returns
-    (group,) q, quantile_value.
+    ``values`` holds the (group,) value columns; NULL values are skipped.
+    ``targets`` holds (group,) q rows and is small (one row per requested
+    quantile). Returns (group,) q, quantile_value.
     """
-    keys = [group] if group else []
-    vals = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"), tie)
-    if group:
-        counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-        # One row per group: a global window over them is tiny.
-        before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-        starts = counts.select(group, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-        wanted = targets.join(starts, group)
-    else:
-        n = vals.agg(F.count(F.lit(1))).scalar()
-        wanted = targets.select("q", n.alias("_n"), F.lit(0).cast("long").alias("_start"))
-    pos = F.col("q") * (F.col("_n") - 1)
+    key = (F.col(group) if group else F.lit("")).alias("_group")
+    distinct = (values.where(F.col(value).isNotNull()).groupBy(key, F.col(value).cast("double").alias("_v"))
+                .agg(F.count(F.lit(1)).alias("_n")))
+    counted = global_running_sum(distinct, [F.col("_group"), F.col("_v")], "_n", "_upto")
+    first = F.col("_upto") - F.col("_n")
+    groups = counted.groupBy("_group").agg(F.sum("_n").alias("_rows"), F.min(first).alias("_start"))
+
+    pos = F.col("q") * (F.col("_rows") - 1)
     lo, hi = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
-    positions = wanted.select(*keys, "q", (pos - lo).alias("_frac"), F.explode(F.array(
-        F.struct((F.col("_start") + lo + 1).alias("_pos"), F.lit(0).alias("_which")),
-        F.struct((F.col("_start") + hi + 1).alias("_pos"), F.lit(1).alias("_which")))).alias("_p")) \
-        .select(*keys, "q", "_frac", "_p._pos", "_p._which")
-    ranked = global_row_number(vals, [*[F.col(k) for k in keys], F.col("_v"), F.col(tie)], "_rn") \
-        .select(F.col("_rn").cast("long").alias("_pos"), "_v")
-    # ``positions`` has two rows per requested quantile, so broadcasting it is bounded.
-    picked = ranked.join(F.broadcast(positions), "_pos")
-    return (picked.groupBy(*keys, "q", "_frac")
-            .agg(F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_vlo"),
-                 F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_vhi"))
-            .select(*keys, "q", _lerp(F.col("_vlo"), F.col("_vhi"), F.col("_frac")).alias("quantile_value")))
+    wanted = (targets.select(key, "q").join(groups, "_group").groupBy("_group")
+              .agg(F.collect_list(F.struct("q", (pos - lo).alias("frac"), (F.col("_start") + lo).alias("lo"),
+                                           (F.col("_start") + hi).alias("hi"))).alias("_wanted")))
+    covers = lambda place: (place >= first) & (place < F.col("_upto"))
+    # ``wanted`` has one row per group of the requested quantiles, so broadcasting it is bounded.
+    picked = counted.join(F.broadcast(wanted), "_group").select("_group", "_v", first.alias("_first"), "_upto", F.explode(
+        F.filter("_wanted", lambda w: covers(w["lo"]) | covers(w["hi"]))).alias("_w"))
+    at = lambda place: F.max(F.when((F.col(place) >= F.col("_first")) & (F.col(place) < F.col("_upto")), F.col("_v")))
+    return (picked.groupBy("_group", F.col("_w.q").alias("q"), F.col("_w.frac").alias("_frac"))
+            .agg(at("_w.lo").alias("_vlo"), at("_w.hi").alias("_vhi"))
+            .select(*([F.col("_group").alias(group)] if group else []), "q",
+                    _lerp(F.col("_vlo"), F.col("_vhi"), F.col("_frac")).alias("quantile_value")))
 
 
 def _lerp(lo: F.Column, hi: F.Column, t: F.Column) -> F.Column:

@@ -7,10 +7,10 @@ written against that interface, so reasons, sensitivity and the scored table
 come out the same way for either.
 
 Explanations are counterfactual: each of the 13 drivers is moved to its
-healthy value (a training quantile) and the account re-scored. The 13
-variants of a row are made with ``explode`` next to the row itself, scored in
-one pass and folded back with a per-account aggregate of at most 13 rows, so
-the work is narrow apart from that one bounded shuffle.
+healthy value (a training quantile) and the account re-scored. The fixed
+scorer is an expression, so all 13 probabilities are computed within the row.
+A trained model scores rows: the 13 variants of a row are made with
+``explode``, scored in one pass and folded back per account.
 """
 
 from __future__ import annotations
@@ -42,9 +42,13 @@ def fixed_logit() -> F.Column:
     return z
 
 
+def logistic(z: F.Column) -> F.Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
 def fixed_scorer(df: DataFrame) -> DataFrame:
     """Fixed-coefficient logistic scorer: p = 1 / (1 + exp(-z))."""
-    return df.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-fixed_logit())))
+    return df.withColumn("p", logistic(fixed_logit()))
 
 
 def driver_table(spark) -> DataFrame:
@@ -59,24 +63,48 @@ def healthy_reference(train: DataFrame) -> DataFrame:
     training rows, NULLs skipped. Returns (driver, quantile, healthy_value)."""
     spark = train.sparkSession
     drivers = driver_table(spark)
-    long = train.select("customer_id", F.explode(F.array(*[
+    long = train.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("driver"), F.col(name).cast("double").alias("x"))
-        for name in DRIVER_NAMES])).alias("_d")).select("customer_id", "_d.driver", "_d.x")
-    q = exact_quantiles(long, "driver", "x", "customer_id", drivers.select("driver", F.col("quantile").alias("q")))
+        for name in DRIVER_NAMES])).alias("_d")).select("_d.driver", "_d.x")
+    q = exact_quantiles(long, "driver", "x", drivers.select("driver", F.col("quantile").alias("q")))
     return (drivers.join(q, "driver", "left")
             .select("driver", "quantile", F.col("quantile_value").alias("healthy_value"), "driver_idx")
             .orderBy("driver_idx").drop("driver_idx"))
 
 
-def counterfactual_contributions(snapshot: DataFrame, healthy: DataFrame, scorer: Scorer) -> DataFrame:
-    """(customer_id, driver, contribution): p of the row minus p with that one
-    driver moved to its healthy value - raised for drivers whose healthy
+def _moved(x: F.Column, healthy: F.Column, quantile: F.Column) -> F.Column:
+    """``x`` moved to its healthy value: raised for drivers whose healthy
     quantile is .75, lowered otherwise, never moved away from health."""
-    return contributions_with_base(snapshot, healthy, scorer).select("customer_id", "driver", "contribution")
+    return F.when(x.isNull() | healthy.isNull(), x).otherwise(
+        F.when(quantile == F.lit(config.RAISED_QUANTILE), F.greatest(x, healthy)).otherwise(F.least(x, healthy)))
+
 
+def _contribution(idx: F.Column, driver: F.Column, value: F.Column) -> F.Column:
+    return F.struct(idx.alias("driver_idx"), driver.alias("driver"), value.alias("contribution"))
 
-def contributions_with_base(snapshot: DataFrame, healthy: DataFrame, scorer: Scorer) -> DataFrame:
-    """Contributions plus ``driver_idx`` and the row's own probability ``p_base``.
+
+def fixed_contributions(snapshot: DataFrame, healthy: DataFrame) -> DataFrame:
+    """``snapshot`` with the fixed scorer's ``p`` and ``contributions``: for
+    each driver, p minus p with that one driver moved to its healthy value."""
+    # One row per driver.
+    values = {r["driver"]: (F.lit(r["healthy_value"]).cast("double"), F.lit(r["quantile"])) for r in healthy.collect()}
+    coefficients = dict(config.FIXED_COEFFICIENTS)
+
+    def drop(name: str) -> F.Column:
+        """Moving one driver shifts the predictor by its coefficient times the move."""
+        if name not in coefficients:
+            return F.col("p") - F.col("p")
+        x = F.col(name).cast("double")
+        return F.col("p") - logistic(F.col("_z") + F.lit(coefficients[name]) * (_moved(x, *values[name]) - x))
+
+    return (snapshot.withColumn("_z", fixed_logit()).withColumn("p", logistic(F.col("_z")))
+            .withColumn("contributions", F.array(*[
+                _contribution(F.lit(i), F.lit(name), drop(name)) for i, name in enumerate(DRIVER_NAMES)]))
+            .drop("_z"))
+
+
+def rescored_contributions(snapshot: DataFrame, healthy: DataFrame, scorer: Scorer) -> DataFrame:
+    """(customer_id, p, contributions) for a scorer that takes whole rows.
 
     ``healthy`` has one row per driver (13 rows), so it is broadcast.
     """
@@ -85,50 +113,42 @@ def contributions_with_base(snapshot: DataFrame, healthy: DataFrame, scorer: Sco
         F.struct(F.lit(i).alias("driver_idx"), F.lit(name).alias("driver"), F.col(name).cast("double").alias("_x"))
         for i, name in enumerate(DRIVER_NAMES)])).alias("_v")).select("*", "_v.*").drop("_v")
     variants = variants.join(F.broadcast(healthy.select("driver", "quantile", "healthy_value")), "driver")
-    h = F.col("healthy_value")
-    moved = F.when(F.col("_x").isNull() | h.isNull(), F.col("_x")).otherwise(
-        F.when(F.col("quantile") == F.lit(config.RAISED_QUANTILE), F.greatest(F.col("_x"), h))
-        .otherwise(F.least(F.col("_x"), h)))
+    moved = _moved(F.col("_x"), F.col("healthy_value"), F.col("quantile"))
     replaced = variants.select(*[
         (F.when(F.col("driver") == F.lit(c), moved).otherwise(F.col(c).cast("double")).alias(c)
          if c in DRIVER_NAMES else F.col(c))
         for c in variants.columns])
-    rescored = scorer(replaced)
-    return rescored.select("customer_id", "driver", "driver_idx", F.col("_p_base").alias("p_base"),
-                           (F.col("_p_base") - F.col("p")).alias("contribution"))
+    drop = _contribution(F.col("driver_idx"), F.col("driver"), F.col("_p_base") - F.col("p"))
+    return scorer(replaced).groupBy("customer_id").agg(F.max("_p_base").alias("p"),
+                                                       F.sort_array(F.collect_list(drop)).alias("contributions"))
 
 
-def explain(contrib: DataFrame, floor: float = config.REASON_FLOOR, k: int = config.MAX_REASONS) -> DataFrame:
-    """Per account: price sensitivity, up to ``k`` reasons and the primary one.
+def explain(df: DataFrame, floor: float = config.REASON_FLOOR, k: int = config.MAX_REASONS) -> DataFrame:
+    """Turn ``contributions`` into ``price_sensitivity``, up to ``k`` ``reasons`` and the ``primary_reason``.
 
-    One aggregate over the account's 13 contribution rows: positive totals
-    for the sensitivity, and the contributions above ``floor`` as candidate
-    reasons, sorted largest first with ties in driver order.
+    The sensitivity is the share of price drivers in all positive
+    contributions. Contributions above ``floor`` are candidate reasons,
+    largest first, with ties in driver order.
     """
     labels = F.create_map(*[x for name, _, label, _ in config.DRIVERS for x in (F.lit(name), F.lit(label))])
-    c = F.col("contribution")
-    positive = F.when(c > 0, c).otherwise(F.lit(0.0))
-    is_price = F.col("driver").isin(*PRICE_DRIVERS)
-    cand = F.when(c > F.lit(floor), F.struct((-c).alias("neg"), F.col("driver_idx").alias("idx"),
-                                             F.col("driver").alias("feature"),
-                                             F.element_at(labels, F.col("driver")).alias("label"),
-                                             c.alias("c")))
-    base = [F.max("p_base").alias("p")] if "p_base" in contrib.columns else []
-    g = contrib.groupBy("customer_id").agg(
-        *base,
-        F.sum(positive).alias("_pos"),
-        F.sum(F.when(is_price, positive).otherwise(F.lit(0.0))).alias("_price"),
-        F.sort_array(F.collect_list(cand)).alias("_cands"))
-    reasons = F.transform(F.slice(F.col("_cands"), 1, k), lambda r: F.struct(
-        r["feature"].alias("feature"), r["label"].alias("label"),
+    total = lambda drivers: F.aggregate(drivers, F.lit(0.0), lambda n, d: n + F.when(
+        d["contribution"] > 0, d["contribution"]).otherwise(F.lit(0.0)))
+    candidates = F.sort_array(F.transform(
+        F.filter("contributions", lambda d: d["contribution"] > F.lit(floor)),
+        lambda d: F.struct((-d["contribution"]).alias("neg"), d["driver_idx"].alias("idx"), d["driver"].alias("feature"),
+                           d["contribution"].alias("c"))))
+    summed = df.select(
+        "*", total(F.col("contributions")).alias("_pos"),
+        total(F.filter("contributions", lambda d: d["driver"].isin(*PRICE_DRIVERS))).alias("_price"),
+        F.slice(candidates, 1, k).alias("_cands"))
+    reasons = F.transform("_cands", lambda r: F.struct(
+        r["feature"].alias("feature"), F.element_at(labels, r["feature"]).alias("label"),
         F.bround(r["c"] * 100, 1).alias("impact_pp")))
     sensitivity = F.when(F.col("_pos") > 0, F.bround(clip(F.col("_price") / F.col("_pos"), 0.0, 1.0), 3)) \
         .otherwise(F.lit(config.DEFAULT_PRICE_SENSITIVITY))
-    return g.select(
-        "customer_id", *(["p"] if base else []),
-        sensitivity.alias("price_sensitivity"),
-        reasons.alias("reasons"),
-        F.coalesce(F.get(F.col("_cands"), 0)["label"], F.lit(config.NO_REASON)).alias("primary_reason"))
+    return (summed.withColumns({"price_sensitivity": sensitivity, "reasons": reasons})
+            .withColumn("primary_reason", F.coalesce(F.get("reasons", F.lit(0))["label"], F.lit(config.NO_REASON)))
+            .drop("contributions", "_pos", "_price", "_cands"))
 
 
 def risk_band(p: F.Column) -> F.Column:
@@ -139,11 +159,10 @@ def risk_band(p: F.Column) -> F.Column:
     return out.when(p.isNotNull(), F.lit(config.BAND_TOP))
 
 
-def assemble_scored(snapshot: DataFrame, explanations: DataFrame,
-                    snap: dt.date, margin: float = config.GROSS_MARGIN) -> DataFrame:
+def assemble_scored(explained: DataFrame, snap: dt.date, margin: float = config.GROSS_MARGIN) -> DataFrame:
     """The 27-column scored account table.
 
-    ``explanations`` holds one row per account with the unrounded ``p``,
+    ``explained`` holds each account's features, the unrounded ``p``,
     ``price_sensitivity``, ``reasons`` and ``primary_reason``. Features are
     cast to their stored decimals (half away from zero); model outputs round
     half to even.
@@ -151,8 +170,7 @@ def assemble_scored(snapshot: DataFrame, explanations: DataFrame,
     p = F.col("p")
     p12 = F.lit(1.0) - F.pow(F.lit(1.0) - p, 4)
     p12_stored = F.bround(p12, 4).cast("decimal(6,4)")
-    df = snapshot.join(explanations, "customer_id")
-    return df.select(
+    return explained.select(
         "customer_id", "segment", "industry", "state", "tier", "billing_cycle",
         F.col("mrr").cast("decimal(12,2)").alias("mrr"),
         F.col("arr").cast("decimal(14,2)").alias("arr"),
@@ -181,6 +199,11 @@ def assemble_scored(snapshot: DataFrame, explanations: DataFrame,
 
 
 def score_and_explain(snapshot: DataFrame, healthy: DataFrame, scorer: Scorer, snap: dt.date) -> DataFrame:
-    """Probability, contributions, reasons and the assembled scored table."""
-    explanations = explain(contributions_with_base(snapshot, healthy, scorer))
-    return assemble_scored(snapshot, explanations, snap)
+    """The scored table under a scorer that takes whole rows."""
+    explained = explain(rescored_contributions(snapshot, healthy, scorer))
+    return assemble_scored(snapshot.join(explained, "customer_id"), snap)
+
+
+def score_and_explain_fixed(snapshot: DataFrame, healthy: DataFrame, snap: dt.date) -> DataFrame:
+    """The scored table under the fixed scorer, without any shuffle."""
+    return assemble_scored(explain(fixed_contributions(snapshot, healthy)), snap)

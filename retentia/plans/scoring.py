@@ -173,12 +173,14 @@ def counterfactual_contributions_job(spark: SparkSession, warehouse_dir: str,
     """Per account and driver, the drop in fixed-scorer probability when that
     driver alone is moved to its healthy value."""
     snapshot, healthy = _fixed_inputs(spark, warehouse_dir, snap)
-    return scoring.counterfactual_contributions(snapshot, healthy, scoring.fixed_scorer)
+    return (scoring.fixed_contributions(snapshot, healthy)
+            .select("customer_id", F.explode("contributions").alias("c"))
+            .select("customer_id", "c.driver", "c.contribution"))
 
 
 def _explanations(spark: SparkSession, warehouse_dir: str, snap: dt.date) -> DataFrame:
     snapshot, healthy = _fixed_inputs(spark, warehouse_dir, snap)
-    return scoring.explain(scoring.contributions_with_base(snapshot, healthy, scoring.fixed_scorer))
+    return scoring.explain(scoring.fixed_contributions(snapshot, healthy))
 
 
 def price_sensitivity_job(spark: SparkSession, warehouse_dir: str, snap: dt.date = config.SCORE_DATE) -> DataFrame:
@@ -194,7 +196,7 @@ def top_reasons_job(spark: SparkSession, warehouse_dir: str, snap: dt.date = con
 def scored_customers_fixed(spark: SparkSession, warehouse_dir: str, snap: dt.date = config.SCORE_DATE) -> DataFrame:
     """The 27-column scored table at ``snap`` under the fixed scorer."""
     snapshot, healthy = _fixed_inputs(spark, warehouse_dir, snap)
-    scored = scoring.score_and_explain(snapshot, healthy, scoring.fixed_scorer, features.as_snapshot_date(snap))
+    scored = scoring.score_and_explain_fixed(snapshot, healthy, features.as_snapshot_date(snap))
     # Reports read the scored table several times (totals, ranks, pages):
     # it is computed once and read back.
     return cut_lineage(scored, "scored_customers")

@@ -32,7 +32,10 @@ def test_exact_quantiles_match_numpy(spark):
     rows += [("b", 1000, None)]
     df = spark.createDataFrame(rows, "g string, id long, x double")
     targets = spark.createDataFrame([("a", 0.1), ("a", 0.75), ("b", 0.25), ("b", 0.9)], "g string, q double")
-    got = {(r["g"], r["q"]): r["quantile_value"] for r in exact_quantiles(df, "g", "x", "id", targets).collect()}
+    got = {(r["g"], r["q"]): r["quantile_value"] for r in exact_quantiles(df, "g", "x", targets).collect()}
+    assert len(got) == 4
     for (g, q), v in got.items():
         xs = np.array([x for gg, _, x in rows if gg == g and x is not None])
         assert np.isclose(v, np.quantile(xs, q), rtol=0, atol=1e-12)
+    alone = exact_quantiles(df.where("g = 'b'"), None, "x", targets.where("g = 'b'").select("q")).collect()
+    assert {r["q"]: r["quantile_value"] for r in alone} == {q: v for (g, q), v in got.items() if g == "b"}

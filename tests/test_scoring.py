@@ -25,6 +25,15 @@ def test_scored_table_laws(scored_small):
     assert contrib.where(F.col("contribution") < 0).count() == 0
 
 
+def test_contributions_within_the_row_equal_rescored_rows(spark, odd):
+    from retentia.operators import scoring as ops
+    snapshot, healthy = scoring._fixed_inputs(spark, odd, scoring.config.SCORE_DATE)
+    columns = ["customer_id", "p", "price_sensitivity", "reasons", "primary_reason"]
+    row = ops.explain(ops.fixed_contributions(snapshot, healthy)).select(columns)
+    rescored = ops.explain(ops.rescored_contributions(snapshot, healthy, ops.fixed_scorer)).select(columns)
+    assert row.count() and sorted(map(str, row.collect())) == sorted(map(str, rescored.collect()))
+
+
 def _dir(df):
     import os
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
