@@ -16,7 +16,7 @@ A trained model scores rows: the 13 variants of a row are made with
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,24 +31,26 @@ DRIVER_NAMES = tuple(d[0] for d in config.DRIVERS)
 PRICE_DRIVERS = tuple(d[0] for d in config.DRIVERS if d[3])
 
 
-def fixed_logit() -> F.Column:
-    """Linear predictor of the fixed scorer on unrounded features."""
+def fixed_logit(values: Mapping[str, F.Column]) -> F.Column:
+    """Linear predictor of the fixed scorer on unrounded features; ``values``
+    take the place of the columns they name."""
     z = F.lit(config.FIXED_INTERCEPT)
     for name, coef in config.FIXED_COEFFICIENTS:
-        x = F.col(name).cast("double")
+        x = values.get(name, F.col(name)).cast("double")
         if name in config.FIXED_CENTRES:
             x = x - F.lit(config.FIXED_CENTRES[name])
         z = z + F.lit(coef) * x
     return z
 
 
-def logistic(z: F.Column) -> F.Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+def fixed_probability(values: Mapping[str, F.Column] | None = None) -> F.Column:
+    """p = 1 / (1 + exp(-z))."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-fixed_logit(values or {})))
 
 
 def fixed_scorer(df: DataFrame) -> DataFrame:
-    """Fixed-coefficient logistic scorer: p = 1 / (1 + exp(-z))."""
-    return df.withColumn("p", logistic(fixed_logit()))
+    """Fixed-coefficient logistic scorer."""
+    return df.withColumn("p", fixed_probability())
 
 
 def driver_table(spark) -> DataFrame:
@@ -88,19 +90,9 @@ def fixed_contributions(snapshot: DataFrame, healthy: DataFrame) -> DataFrame:
     each driver, p minus p with that one driver moved to its healthy value."""
     # One row per driver.
     values = {r["driver"]: (F.lit(r["healthy_value"]).cast("double"), F.lit(r["quantile"])) for r in healthy.collect()}
-    coefficients = dict(config.FIXED_COEFFICIENTS)
-
-    def drop(name: str) -> F.Column:
-        """Moving one driver shifts the predictor by its coefficient times the move."""
-        if name not in coefficients:
-            return F.col("p") - F.col("p")
-        x = F.col(name).cast("double")
-        return F.col("p") - logistic(F.col("_z") + F.lit(coefficients[name]) * (_moved(x, *values[name]) - x))
-
-    return (snapshot.withColumn("_z", fixed_logit()).withColumn("p", logistic(F.col("_z")))
-            .withColumn("contributions", F.array(*[
-                _contribution(F.lit(i), F.lit(name), drop(name)) for i, name in enumerate(DRIVER_NAMES)]))
-            .drop("_z"))
+    drops = [_contribution(F.lit(i), F.lit(name), F.col("p") - fixed_probability(
+        {name: _moved(F.col(name).cast("double"), *values[name])})) for i, name in enumerate(DRIVER_NAMES)]
+    return fixed_scorer(snapshot).withColumn("contributions", F.array(*drops))
 
 
 def rescored_contributions(snapshot: DataFrame, healthy: DataFrame, scorer: Scorer) -> DataFrame:
