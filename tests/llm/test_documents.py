@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retentia.llm import chat_format, decontamination, repeated_passages, sharding, source_mix, url_filter
 from retentia.llm.exact_dedup import exact_duplicates
+from retentia.llm.jobs import good_labels, read_corpus
 from retentia.llm.ngram_join import near_duplicates
 from retentia.llm.quality import resample
 from retentia.llm.token_counts import count_tokens
@@ -157,6 +158,16 @@ def test_resampling_rejects_what_labels_reject(spark, nothing):
     assert resample(nothing, labels).count() == 0
 
 
+def test_resampling_judges_documents_without_a_label_like_labelled_ones(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labels = good_labels(read_corpus(spark, folder, "labels"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    drawn = resample(read_corpus(spark, folder, "documents").select("doc_id", "text"), labels.where(~held_out))
+    kept = {r["good"]: r["kept"] for r in drawn.join(labels.where(held_out), "doc_id").groupBy("good")
+            .agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] >= 0.9 and kept[0] <= 0.1
+
+
 def test_shards_keep_their_limit(docs, texts, spark, nothing):
     sizes = {i: len((t or "").encode()) for i, t in texts.items()}
     sharded = sharding.assign_shards(docs, max_bytes=3000)
