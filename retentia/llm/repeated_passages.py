@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentia.llm.frames import broadcast_if_small
+from retentia.llm.frames import broadcast_if_small, row_id
 from retentia.llm.text_arrays import BYTE_VALUES, mix, powers, text_slices
 from retentia.session import cut_lineage
 
@@ -51,8 +51,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_kinds: int = MAX_K
     """
     if length < GRAM + 8:
         raise ValueError(f"passages have at least {GRAM + 8} bytes")
-    texts = docs.select("doc_id", "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select(row_id(docs, "text").alias("doc_id"), "text")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
     starts = _STARTS.format(id=id_type)
 
     runs = texts.mapInArrow(_runs(length), f"{starts}, gram long, context long")
@@ -84,8 +84,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_kinds: int = MAX_K
     spans = cut_lineage(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("starts"))
                         .mapInArrow(_merged(length), f"doc_id {id_type}, spans array<struct<start:int,end:int>>"),
                         "passage-spans")
-    return texts.join(broadcast_if_small(spans, "spans"), "doc_id", "left").mapInArrow(
-        _without_spans, f"doc_id {id_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+    given_type = docs.schema["doc_id"].dataType.simpleString()
+    if id_type != given_type:
+        spans = spans.select("doc_id.doc_id", "spans").where("doc_id is not null")
+    return docs.select("doc_id", "text").join(broadcast_if_small(spans, "spans"), "doc_id", "left").mapInArrow(
+        _without_spans, f"doc_id {given_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
 
 
 def _with_bytes(texts: DataFrame, edges: DataFrame, length: int, id_type: str) -> DataFrame:

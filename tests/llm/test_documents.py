@@ -67,6 +67,17 @@ def test_repeated_passages_equal_brute_force(docs, texts, nothing, max_kinds):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("max_kinds", [1, 20_000])
+def test_passages_shared_with_rows_without_an_id_are_removed(docs, texts, max_kinds):
+    unnamed = [21, 22, 23, 24, 31, 33, 40, 57]
+    some = docs.withColumn("doc_id", F.when(~F.col("doc_id").isin(unnamed), F.col("doc_id")))
+    want = {r["doc_id"]: r["kept"] for r in repeated_passages.remove_repeats(docs, 200, max_kinds).collect()}
+    rows = repeated_passages.remove_repeats(some, 200, max_kinds).collect()
+    assert {r["doc_id"]: r["kept"] for r in rows if r["doc_id"] is not None} == {
+        i: kept for i, kept in want.items() if i not in unnamed}
+    assert sorted(r["kept"].decode() for r in rows if r["doc_id"] is None) == sorted(texts[i] for i in unnamed)
+
+
 def test_exact_duplicates_keep_the_longest_text(docs, texts, nothing):
     groups = {}
     for i, text in texts.items():
