@@ -36,12 +36,15 @@ def latest_usage(usage: DataFrame) -> DataFrame:
     """One usage row per (customer_id, month_start): the one loaded last.
 
     Rows sharing the key and ``loaded_at`` are copies, so the latest row is
-    well defined. ``max_by`` keeps this a partial (map-side) aggregate.
+    well defined. ``max_by`` keeps this a partial (map-side) aggregate. A row
+    without ``loaded_at`` counts as older than any other.
     """
+    # max_by skips rows whose order is null.
+    loaded = F.coalesce("loaded_at", F.lit("0001-01-01").cast("timestamp"))
     value_cols = [c for c in usage.columns if c not in ("customer_id", "month_start")]
     # One max_by per (fixed-width) column keeps the aggregate hash-based.
     return (usage.groupBy("customer_id", "month_start")
-            .agg(*[(F.max("loaded_at") if c == "loaded_at" else F.max_by(c, "loaded_at")).alias(c)
+            .agg(*[(F.max("loaded_at") if c == "loaded_at" else F.max_by(c, loaded)).alias(c)
                    for c in value_cols]))
 
 

@@ -62,8 +62,11 @@ def merge_day_batches(spark: SparkSession, usage: DataFrame, store_path: str, le
     A rerun starts at the newest recorded day, which may have been merged
     before all of its rows had arrived; merging rows again changes nothing.
     Consecutive days are merged together in steps of ``days_per_step``
-    (equivalent, as the merge is associative).
+    (equivalent, as the merge is associative). Rows without ``loaded_at``
+    belong to no day, so every run merges them in a step of their own.
     """
+    merge_into_store(spark, usage.where("loaded_at is null"), store_path)
+    usage = usage.where("loaded_at is not null")
     day = F.to_date("loaded_at")
     # Batch ids (calendar days) are metadata: one value per arrival day.
     newest = _newest_day(spark, ledger_path)

@@ -24,6 +24,18 @@ def test_usage_merge_ignores_batch_boundaries_and_restarts(spark, odd, tmp_path)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_usage_without_arrival_time_is_merged_and_hides_no_day(spark, small, tmp_path):
+    usage = read_table(spark, small, "usage_monthly")
+    first = usage.agg(F.min("customer_id")).first()[0]
+    # Made up for the test: one account's rows have lost their arrival time.
+    usage = usage.withColumn("loaded_at", F.when(F.col("customer_id") != first, F.col("loaded_at")))
+    want = latest_usage(usage)
+    for _ in range(2):
+        got = merge_day_batches(spark, usage, str(tmp_path / "usage"), str(tmp_path / "days"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.where((F.col("customer_id") == first) & F.col("logins").isNotNull()).count() > 0
+
+
 def test_ticket_volume_stream_equals_batch(spark, small, tmp_path):
     tickets = read_table(spark, small, "support_tickets")
     landing = str(tmp_path / "landing")
