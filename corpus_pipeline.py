@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.llm.decontamination import find_leaks
-from retentia.llm.frames import broadcast_if_small
+from retentia.llm.frames import broadcast_if_small, row_id
 from retentia.llm.jobs import good_labels, read_corpus
 from retentia.llm.ngram_join import near_duplicates
 from retentia.llm.quality import resample
@@ -49,9 +49,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target weight asks for."""
-    taken = cut_lineage(mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies")),
-                        "mixed-documents")
-    return (docs.join(broadcast_if_small(taken), "doc_id")
+    rows = docs.withColumn("_row_id", row_id(docs, "source", "text"))
+    taken = cut_lineage(mix_sources(rows, "_row_id").where("copies > 0").groupBy(F.col("doc_id").alias("_row_id"))
+                        .agg(F.max("copies").alias("_copies")), "mixed-documents")
+    return (rows.join(broadcast_if_small(taken), "_row_id")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
 
 

@@ -230,3 +230,19 @@ def test_one_row_stays_of_each_group_of_near_copies(spark, docs, texts):
     kept = [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs.unionAll(docs), "").collect()]
     groups = {r["component_id"] for r in near_duplicates(docs).collect()}
     assert sorted(kept) == sorted(groups)
+
+
+def test_mixing_takes_documents_without_an_id_as_often_as_others(spark):
+    import corpus_pipeline
+    docs = spark.range(300).selectExpr("id doc_id", "concat(id, repeat(' w', cast(id % 7 as int))) text",
+                                       "case when id < 200 then 'a' when id < 230 then 'b' end source")
+    some = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))
+    mixed = corpus_pipeline.mix_to_targets(spark, some, "")
+    assert mixed.columns == docs.columns
+    copies = source_mix.mix_sources(some.withColumn("key", F.struct("doc_id", F.when(
+        F.col("doc_id").isNull(), F.xxhash64("source", "text")))), "key").where("copies > 0")
+    assert mixed.where("doc_id is null").count() == copies.where("doc_id.doc_id is null").agg(F.sum("copies")).first()[0] > 0
+    by_source = {r["source"]: r["words"] for r in mixed.groupBy("source").agg(
+        F.sum(source_mix.word_count(F.col("text"))).alias("words")).collect()}
+    targets = {r["source"]: r["target"] for r in source_mix.mix_sources(docs).select("source", "target").distinct().collect()}
+    assert by_source.keys() == targets.keys() and all(abs(by_source[s] - targets[s]) <= 7 for s in targets)
