@@ -20,9 +20,11 @@ from retentia.llm.ngram_join import near_duplicates
 from retentia.llm.quality import resample
 from retentia.llm.repeated_passages import remove_repeats
 from retentia.llm.sharding import assign_shards
+from retentia.llm.simhash import simhash_groups
 from retentia.llm.source_mix import mix_sources
 from retentia.llm.token_counts import count_tokens
 from retentia.llm.url_filter import judge_urls
+from retentia.llm.whitening import whiten
 
 #: Documents with more tokens do not fit into one training sequence.
 SEQUENCE_TOKENS = 2048
@@ -106,3 +108,13 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of every group of equal texts."""
     return exact_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def simhash_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the group of close fingerprints it belongs to."""
+    return simhash_groups(read_corpus(spark, folder, "documents"))
+
+
+def whitening_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened coordinates of every embedding."""
+    return whiten(read_corpus(spark, folder, "embeddings"))
