@@ -14,8 +14,9 @@ directly on the scans so Parquet row groups outside the windows are skipped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentia import config
@@ -58,21 +59,67 @@ def _snapshot_dates(snaps) -> list[dt.date]:
     return dates
 
 
+def _first_snapshot(date: F.Column, snaps: list[dt.date]) -> F.Column:
+    """Place, from 0, of the first snapshot on or after a date; their number if there is none."""
+    return sum(((date > F.lit(s)).cast("int") for s in snaps), F.lit(0))
+
+
 def tag_snapshots(df: DataFrame, date_col: str, snaps: list[dt.date], lookback_days: int | None) -> DataFrame:
     """Pair each fact with every snapshot whose window holds it: dates in
-    (s - lookback, s], or any date up to s without a lookback. A fact is
-    copied at most once per snapshot, so the fan-out is bounded by the
-    (small, fixed) number of snapshots; the date filter on the widest span is
-    pushed to the scan."""
-    lo, hi = min(snaps), max(snaps)
-    span = F.col(date_col) <= F.lit(hi)
+    (s - lookback, s], or any date up to s without a lookback. The date filter
+    on the widest span is pushed to the scan."""
+    date = F.col(date_col)
+    span, end = date <= F.lit(snaps[-1]), F.lit(len(snaps))
     if lookback_days is not None:
-        span = span & (F.col(date_col) > F.date_sub(F.lit(lo), lookback_days))
-    tagged = df.where(span).select("*", F.explode(F.array(*[F.lit(d) for d in snaps])).alias(SNAP))
-    keep = F.col(date_col) <= F.col(SNAP)
-    if lookback_days is not None:
-        keep = keep & (F.col(date_col) > F.date_sub(F.col(SNAP), lookback_days))
-    return tagged.where(keep)
+        span = span & (date > F.date_sub(F.lit(snaps[0]), lookback_days))
+        end = _first_snapshot(F.date_add(date, lookback_days), snaps)
+    first = _first_snapshot(date, snaps)
+    return (df.where(span).where(first < end)
+            .select("*", F.explode(F.slice(F.array(*map(F.lit, snaps)), first + 1, end - first)).alias(SNAP)))
+
+
+def running_windows(facts: DataFrame, date_col: str, snaps: list[dt.date], edges: tuple[int, ...],
+                    windows: dict[str, Callable[[F.Column], F.Column]], sums: dict[str, tuple[str, F.Column]],
+                    latest: dict[str, F.Column] | None = None) -> DataFrame:
+    """Sums over trailing windows at many snapshots, from the facts that enter and leave them.
+
+    ``windows`` names functions that tell for a snapshot date whether the window
+    holds the fact, and ``edges`` lists the days after a fact's date on which it
+    enters or leaves one. ``sums`` maps a name to a window and an exact (integer
+    or decimal) value. At the first snapshot from an edge on, the value is added
+    or taken away again, and a running total gives the sum. So a fact counts only
+    a few times, however many snapshots hold it. ``latest`` maps a name to a
+    value whose largest so far is wanted.
+
+    One row per customer_id and snapshot, from the customer's first fact on;
+    sums over empty windows are 0.
+    """
+    dates, latest = F.array(*map(F.lit, snaps)), latest or {}
+    places = F.array_distinct(F.array(*[_first_snapshot(F.date_add(date_col, days), snaps) for days in edges]))
+    held = {name: (holds(F.col("_now")), F.coalesce(holds(F.col("_before")), F.lit(False))) for name, holds in windows.items()}
+
+    def change(window: str, value: F.Column) -> F.Column:
+        turn = F.col(f"_turn_{window}")
+        return F.coalesce(F.sum(F.when(turn == 1, value).when(turn == -1, -value)), F.lit(0))
+
+    changes = (facts.select("*", F.explode(places).alias("_at")).where(F.col("_at") < len(snaps))
+               .select("*", F.get(dates, F.col("_at")).alias("_now"), F.get(dates, F.col("_at") - 1).alias("_before"))
+               .select("*", *[(now.cast("int") - before.cast("int")).alias(f"_turn_{name}") for name, (now, before) in held.items()])
+               .groupBy("customer_id", "_at").agg(*[change(*of).alias(name) for name, of in sums.items()],
+                                                  *[F.max(value).alias(name) for name, value in latest.items()]))
+    if len(snaps) == 1:
+        return changes.withColumn(SNAP, F.lit(snaps[0])).drop("_at")
+    upto = Window.partitionBy("customer_id").orderBy("_at")
+    until = F.lead("_at", 1, len(snaps)).over(upto)
+    running = changes.select("customer_id", "_at", until.alias("_until"), *[F.sum(name).over(upto).alias(name) for name in sums],
+                             *[F.max(name).over(upto).alias(name) for name in latest])
+    return running.select("customer_id", F.explode(F.slice(dates, F.col("_at") + 1, F.col("_until") - F.col("_at"))).alias(SNAP),
+                          *sums, *latest)
+
+
+def _mean(total: str, count: str) -> F.Column:
+    """Null without values. The total is exact, so the order of summation does not matter."""
+    return F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count))
 
 
 def alive_accounts_at(tables: dict[str, DataFrame], snaps) -> DataFrame:
@@ -156,32 +203,29 @@ def usage_aggregates_at(usage: DataFrame, snaps) -> DataFrame:
     """
     snaps = _snapshot_dates(snaps)
     cleaned = latest_usage(usage.where(F.col("month_start") <= F.lit(max(snaps))).repartition("customer_id"))
-    tagged = tag_snapshots(cleaned, "month_start", snaps, None)
-    snap = F.col(SNAP)
-    u3 = _window("month_start", snap, 92)
-    prev = _window("month_start", snap, 92, offset_days=92)
-    u1 = _window("month_start", snap, 31)
-
-    def s(cond: F.Column, c: str) -> F.Column:
-        return F.sum(F.when(cond, F.col(c)))
-
-    def m(cond: F.Column, c: str) -> F.Column:
-        return F.avg(F.when(cond, F.col(c).cast("double")))
-
-    return tagged.groupBy("customer_id", SNAP).agg(
-        s(u3, "logins").alias("u3m_logins"),
-        s(u3, "active_days").alias("u3m_active_days"),
-        m(u3, "seats_active").alias("u3m_seats_active"),
-        m(u3, "features_used").alias("u3m_features_used"),
-        s(u3, "api_calls").alias("u3m_api_calls"),
-        s(prev, "logins").alias("u_prev3m_logins"),
-        m(prev, "seats_active").alias("u_prev3m_seats_active"),
-        s(prev, "api_calls").alias("u_prev3m_api_calls"),
-        s(u1, "logins").alias("u1m_logins"),
-        s(u1, "active_days").alias("u1m_active_days"),
-        m(u1, "seats_active").alias("u1m_seats_active"),
-        F.max(F.when(F.col("logins") > 0, F.col("month_start"))).alias("last_active_month"),
-    )
+    within = lambda days, offset=0: lambda snap: _window("month_start", snap, days, offset)
+    windows = {"u3": within(92), "prev": within(92, 92), "u1": within(31)}
+    value, known = F.col, lambda c: F.col(c).isNotNull().cast("int")
+    running = running_windows(cleaned, "month_start", snaps, (0, 31, 92, 184), windows, {
+        "u3m_logins": ("u3", value("logins")),
+        "u3m_active_days": ("u3", value("active_days")),
+        "u3m_api_calls": ("u3", value("api_calls")),
+        "u_prev3m_logins": ("prev", value("logins")),
+        "u_prev3m_api_calls": ("prev", value("api_calls")),
+        "u1m_logins": ("u1", value("logins")),
+        "u1m_active_days": ("u1", value("active_days")),
+        "_u3_seats": ("u3", value("seats_active")), "_u3_seats_n": ("u3", known("seats_active")),
+        "_u3_features": ("u3", value("features_used")), "_u3_features_n": ("u3", known("features_used")),
+        "_prev_seats": ("prev", value("seats_active")), "_prev_seats_n": ("prev", known("seats_active")),
+        "_u1_seats": ("u1", value("seats_active")), "_u1_seats_n": ("u1", known("seats_active")),
+    }, {"last_active_month": F.when(F.col("logins") > 0, F.col("month_start"))})
+    return running.select(
+        "customer_id", SNAP, "u3m_logins", "u3m_active_days", "u3m_api_calls", "u_prev3m_logins", "u_prev3m_api_calls",
+        "u1m_logins", "u1m_active_days", "last_active_month",
+        _mean("_u3_seats", "_u3_seats_n").alias("u3m_seats_active"),
+        _mean("_u3_features", "_u3_features_n").alias("u3m_features_used"),
+        _mean("_prev_seats", "_prev_seats_n").alias("u_prev3m_seats_active"),
+        _mean("_u1_seats", "_u1_seats_n").alias("u1m_seats_active"))
 
 
 def usage_aggregates(usage: DataFrame, snap: dt.date | str) -> DataFrame:
@@ -243,20 +287,23 @@ def support_aggregates_at(tickets: DataFrame, snaps) -> DataFrame:
     cleaned = unique_tickets(tickets.where((F.col("created_at") > F.date_sub(F.lit(lo), 365))
                                            & (F.col("created_at") <= F.lit(hi))).select(
         "ticket_id", "customer_id", "created_at", "severity", "resolution_hours", "csat_score", "is_escalated"))
-    tagged = tag_snapshots(cleaned, "created_at", snaps, 365)
-    t90 = _window("created_at", F.col(SNAP), 90)
+    windows = {"t90": lambda snap: _window("created_at", snap, 90), "t365": lambda snap: _window("created_at", snap, 365)}
     high = F.upper(F.trim(F.col("severity"))).isin("HIGH", "CRITICAL")
-    return tagged.groupBy("customer_id", SNAP).agg(
-        F.count(F.when(t90, F.lit(1))).alias("t90_tickets"),
-        F.count(F.when(t90 & high, F.lit(1))).alias("t90_high_sev"),
-        F.sum(F.when(t90, F.col("is_escalated"))).alias("t90_escalations"),
-        F.avg(F.when(t90, F.col("csat_score").cast("double"))).alias("t90_avg_csat"),
-        # Exact decimal sum, one division: independent of summation order.
-        (F.sum(F.when(t90, F.col("resolution_hours"))).cast("double")
-         / F.count(F.when(t90, F.col("resolution_hours")))).alias("t90_avg_resolution_h"),
-        F.count(F.lit(1)).alias("t365_tickets"),
-        F.avg(F.col("csat_score").cast("double")).alias("t365_avg_csat"),
-    )
+    one, known = F.lit(1), lambda c: F.col(c).isNotNull().cast("int")
+    running = running_windows(cleaned, "created_at", snaps, (0, 90, 365), windows, {
+        "t90_tickets": ("t90", one),
+        "t90_high_sev": ("t90", F.when(high, 1)),
+        "t90_escalations": ("t90", F.col("is_escalated")),
+        "t365_tickets": ("t365", one),
+        "_t90_csat": ("t90", F.col("csat_score")), "_t90_csat_n": ("t90", known("csat_score")),
+        "_t90_hours": ("t90", F.col("resolution_hours")), "_t90_hours_n": ("t90", known("resolution_hours")),
+        "_t365_csat": ("t365", F.col("csat_score")), "_t365_csat_n": ("t365", known("csat_score")),
+    })
+    return running.select(
+        "customer_id", SNAP, "t90_tickets", "t90_high_sev", "t90_escalations", "t365_tickets",
+        _mean("_t90_csat", "_t90_csat_n").alias("t90_avg_csat"),
+        _mean("_t90_hours", "_t90_hours_n").alias("t90_avg_resolution_h"),
+        _mean("_t365_csat", "_t365_csat_n").alias("t365_avg_csat"))
 
 
 def support_aggregates(tickets: DataFrame, snap: dt.date | str) -> DataFrame:
@@ -316,9 +363,10 @@ def churn_label(alive: DataFrame, churn_events: DataFrame, snap: dt.date | str,
 def feature_snapshots(tables: dict[str, DataFrame], snaps, with_label: bool = False) -> DataFrame:
     """The 40-feature rows of every account alive at each of ``snaps``.
 
-    All snapshot dates are built in one pass: each fact row is paired with
-    the snapshots whose windows hold it and the three fact aggregates are
-    grouped by (account, snapshot), then joined to the alive accounts. Facts
+    All snapshot dates are built in one pass: usage and tickets are added up
+    as they enter and leave the windows, invoices are paired with the few
+    snapshots whose window holds them, and the three results are joined to the
+    alive accounts. Facts
     after a snapshot never enter its features, and the churn reason is never
     read.
     """

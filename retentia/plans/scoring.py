@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 from retentia import config
 from retentia.operators import features, scoring
 from retentia.session import cut_lineage
-from retentia.sources.sinks import output_table, write_version
+from retentia.sources.sinks import output_table, write_slices, write_version
 from retentia.schemas import FEATURE_COLUMNS
 from retentia.sources.tables import latest_usage, load_warehouse, unique_invoices, unique_tickets
 
 
+def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
+    """All last days of a month from ``first`` to ``last``."""
+    days = (first + dt.timedelta(days=n) for n in range((last - first).days + 1))
+    return [day for day in days if (day + dt.timedelta(days=1)).day == 1]
+
+
 def alive_accounts_job(spark: SparkSession, warehouse_dir: str, snaps: tuple[dt.date, ...] = (
         config.TRAIN_DATE, config.VALID_DATE, config.SCORE_DATE)) -> DataFrame:
     """Accounts alive at each of ``snaps`` with their chosen subscription and attributes."""
@@ -146,6 +152,18 @@ def snapshot_panel_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return out
 
 
+def snapshot_panel_history_job(spark: SparkSession, warehouse_dir: str, first: dt.date = dt.date(2023, 6, 30),
+                               last: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Write the labelled snapshots of every month end, a slice for each, and return their rows.
+
+    The default dates are those with a year of facts before them and 90 days of
+    known churn after them.
+    """
+    dates = month_ends(first, last)
+    panel = features.feature_snapshots(load_warehouse(spark, warehouse_dir), dates, True)
+    return write_slices(panel, output_table(spark, "snapshot_history", warehouse_dir), "snapshot_date", dates)
+
+
 def train_snapshot(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return features.feature_snapshot(load_warehouse(spark, warehouse_dir), config.TRAIN_DATE, True)
 

@@ -56,6 +56,24 @@ def write_version(df: DataFrame, root: str, slice_name: str = WHOLE) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_slices(df: DataFrame, root: str, column: str, slices: list[object]) -> DataFrame:
+    """Write the newest version of many slices at once and return the written rows.
+
+    A row belongs to the slice that ``column`` names; slices without rows are
+    listed as empty.
+    """
+    spark, version = df.sparkSession, new_version(root)
+    folders = {str(name): f"{version}/slice={name}" for name in slices}
+    # Rebalancing gives each slice as many files as its size asks for.
+    df.withColumn("slice", F.col(column).cast("string")).hint("rebalance", "slice").write.partitionBy("slice").parquet(version)
+    written = spark.read.schema(df.schema).parquet(version).select(*df.columns)
+    filled = {str(row[0]) for row in written.select(column).distinct().collect()}
+    for name in folders.keys() - filled:
+        df.limit(0).write.parquet(folders[name])
+    mark_complete(spark, version, folders)
+    return written
+
+
 def write_csv_copy(df: DataFrame, path: str, json_cols: tuple[str, ...] = ()) -> None:
     """Headed, quoted CSV copy; nested columns are written as JSON text."""
     flat = df.select(*[F.to_json(F.col(c)).alias(c) if c in json_cols else F.col(c) for c in df.columns])

@@ -5,22 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from conftest import table
 from pyspark.sql import functions as F
 
 from retentia.functions.numeric import pct_decimal
 from retentia.operators import analysis, churn_history, offers
-from retentia.schemas import SOURCE_SCHEMAS
 from retentia.streaming.merge import merge_day_batches
 
 
-def table(spark, name, rows):
-    """Rows of a source table; columns that are not given are null."""
-    schema = SOURCE_SCHEMAS[name]
-    given = [tuple(row.get(c) for c in schema.fieldNames()) for row in rows]
-    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    return spark.createDataFrame(given, types)
-
-
 def usage(spark, rows):
     filled = dict(active_days=1, seats_active=1, features_used=1, features_available=2, api_calls=1)
     return table(spark, "usage_monthly", [
