@@ -5,8 +5,12 @@ taken column by column. Shingles are ordered from rare to frequent, first by
 rough counts and then with the most frequent of the leading ones counted, and only
 the leading columns of a document take part: two similar documents must meet
 in one of them. Where they meet, both sizes and places bound the overlap that
-is still possible, and pairs below the needed overlap are discarded. The
-overlap of the others is counted exactly.
+is still possible, and pairs below the needed overlap are discarded.
+
+The product of the others is taken block by block of shingles, adding up the
+overlap. One small block tells most unlike pairs: even if all their remaining
+shingles were shared, they could not reach the overlap that their sizes demand.
+Only the pairs left go through the other blocks.
 
 To group documents, not all links are needed. Documents with equal sets count
 as one. In each column the first document is compared to all others; after
@@ -35,6 +39,8 @@ MAX_FREQUENT = 1_000_000
 _BUCKET_BITS = 18
 _FREQUENT_FROM = 12
 _LOW_BITS = np.uint64((1 << 56) - 1)
+#: Blocks of shingles whose overlap is counted in turn.
+_BLOCKS = 8
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -50,7 +56,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, size: int = S
     """
     texts = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_shingles long, set_a long, set_b long, lead array<long>"
+    schema = f"doc_id {id_type}, n_shingles long, set_a long, set_b long, lead array<long>, block binary"
     leads = lambda order, frequent: texts.mapInArrow(_leading_shingles(order, frequent, similarity, size), schema)
     order = _frequency_order(texts, size)
     sets = cut_lineage(leads(order, _frequent_shingles(leads(order, np.zeros(0, np.uint64)))), "shingle-sets")
@@ -60,14 +66,14 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, size: int = S
     firsts = broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")))
     columns = _shared_columns(sets.join(firsts, "doc_id", "left_semi"))
 
-    links = _similar(texts, _pairs_with_first(columns, similarity), similarity, size)
+    links = _similar(texts, sets, _pairs_with_first(columns, similarity), similarity, size)
     groups = cut_lineage(connected_components(links), "shingle-groups")
-    links = links.unionAll(_similar(texts, _pairs_across(columns, groups, similarity), similarity, size))
+    links = links.unionAll(_similar(texts, sets, _pairs_across(columns, groups, similarity), similarity, size))
     components = connected_components(links).withColumnRenamed("node", "first_id")
     members = classes.join(components, "first_id", "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return sets.drop("lead").join(members, same_set, "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    return sets.drop("lead", "block").join(members, same_set, "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
 def _may_reach(a: str, b: str, similarity: int) -> Column:
@@ -110,17 +116,36 @@ def _pairs_across(columns: DataFrame, groups: DataFrame, similarity: int) -> Dat
             .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
 
 
-def _similar(texts: DataFrame, pairs: DataFrame, similarity: int, size: int) -> DataFrame:
-    """The pairs whose sets are similar enough, counted on the whole sets."""
+def _similar(texts: DataFrame, sets: DataFrame, pairs: DataFrame, similarity: int, size: int) -> DataFrame:
+    """The pairs whose sets are similar enough, with the overlap added up over all blocks of shingles."""
+    def reaches(overlap: Column) -> Column:
+        return overlap * (100 + similarity) >= (F.col("n_a") + F.col("n_b")) * similarity
+
     pairs = cut_lineage(pairs, "shingle-pairs")
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "shingle-pair-ids")
-    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, grams binary"
-    sets = cut_lineage(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
-                       .mapInArrow(_whole_sets(size), schema), "shingle-pair-sets")
-    both = (sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")).join(broadcast_if_small(pairs), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b"))
-    linked = both.select("a", "b", "grams_a", "grams_b").mapInArrow(_linked(similarity), pairs.schema)
-    return cut_lineage(linked, "shingle-links")
+    first_block = sets.select("doc_id", F.col("n_shingles").alias("n"), F.lit(0).alias("number"), "block")
+    begun = _overlaps(pairs, first_block).select("*", *[
+        (F.col(f"n_{x}") - F.col(f"in_block_{x}")).alias(f"left_{x}") for x in "ab"])
+    open_pairs = cut_lineage(begun.where(reaches(F.col("common") + F.least("left_a", "left_b")))
+                             .select("a", "b", "n_a", "n_b", F.col("common").alias("begun")).dropDuplicates(["a", "b"]),
+                             "shingle-open-pairs")
+    wanted = cut_lineage(open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "shingle-pair-ids")
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n long, number int, block binary"
+    blocks = cut_lineage(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
+                         .mapInArrow(_other_blocks(size), schema), "shingle-blocks")
+    # Documents whose rows are repeated count once in each block.
+    rest = (_overlaps(open_pairs.select("a", "b"), blocks).groupBy("a", "b", "number").agg(F.max("common").alias("common"))
+            .groupBy("a", "b").agg(F.sum("common").alias("rest")))
+    return cut_lineage(open_pairs.join(rest, ["a", "b"], "left")
+                       .where(reaches(F.col("begun") + F.coalesce("rest", F.lit(0)))).select("a", "b"), "shingle-links")
+
+
+def _overlaps(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(a, b, number, n_a, n_b, in_block_a, in_block_b, common) for each pair and block that both have."""
+    side = lambda x: blocks.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), "number", F.col("block").alias(f"block_{x}"))
+    both = broadcast_if_small(pairs).join(side("a"), "a").join(side("b"), ["b", "number"])
+    ids = pairs.schema["a"].dataType.simpleString()
+    return both.select("a", "b", "number", "n_a", "n_b", "block_a", "block_b").mapInArrow(
+        _count_common, f"a {ids}, b {ids}, number int, n_a long, n_b long, in_block_a long, in_block_b long, common long")
 
 
 def _slice_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -162,7 +187,7 @@ def _frequent_shingles(sets: DataFrame) -> np.ndarray:
 def _leading_shingles(order: np.ndarray, frequent: np.ndarray, similarity: int, size: int):
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, set_a, set_b, leads = [], [], [], []
+            sizes, set_a, set_b, leads, blocks = [], [], [], [], []
             for grams, bounds in _slice_shingles(batch.column(1), size):
                 # Rare to frequent, then by hash: the same order in every document.
                 rank = order[(grams >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)].astype(np.uint64)
@@ -177,12 +202,14 @@ def _leading_shingles(order: np.ndarray, frequent: np.ndarray, similarity: int,
                     set_b.append(mix(own ^ np.uint64(0x5555555555555555)).sum())
                     needed = -(-similarity * len(own) // 100)
                     leads.append(own[:len(own) - needed + 1] if len(own) else own)
+                    blocks.append(_block(own, 0))
             if sizes:
                 bounds = np.append(0, np.cumsum([len(x) for x in leads])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(np.array(sizes, np.int64)), _longs(set_a), _longs(set_b),
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(leads).view(np.int64)))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "lead"])
+                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(leads).view(np.int64))),
+                     pa.array(blocks, pa.binary())],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "lead", "block"])
     return lead
 
 
@@ -190,24 +217,36 @@ def _longs(values: list) -> pa.Array:
     return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
-def _whole_sets(size: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(grams[start:end]).tobytes() for grams, bounds in _slice_shingles(batch.column(1), size)
-                     for start, end in zip(bounds[:-1], bounds[1:])]
-            if found:
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())],
-                                                 names=["doc_id", "grams"])
-    return sets
+def _block(grams: np.ndarray, number: int) -> bytes:
+    """The low bits of those shingles that belong to a block, in order."""
+    low = grams & _LOW_BITS
+    return np.sort(low[low % np.uint64(_BLOCKS) == number]).tobytes()
 
 
-def _linked(similarity: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _other_blocks(size: int):
+    """All blocks of each document but the first, which is stored with its leading shingles."""
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                one, other = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * common >= similarity * (len(one) + len(other) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-    return compare
+            row = 0
+            for grams, bounds in _slice_shingles(batch.column(1), size):
+                own = [np.unique(grams[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
+                ids = batch.column(0).slice(row, len(own))
+                row += len(own)
+                for number in range(1, _BLOCKS):
+                    yield pa.RecordBatch.from_arrays(
+                        [ids, pa.array([len(grams) for grams in own], pa.int64()), pa.array([number] * len(own), pa.int32()),
+                         pa.array([_block(grams, number) for grams in own], pa.binary())], names=["doc_id", "n", "number", "block"])
+    return blocks
+
+
+def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes_a, sizes_b, common = [], [], []
+        for a, b in zip(batch.column(5), batch.column(6)):
+            one, other = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            sizes_a.append(len(one))
+            sizes_b.append(len(other))
+            common.append(len(np.intersect1d(one, other, assume_unique=True)))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:5], *(pa.array(column, pa.int64()) for column in (sizes_a, sizes_b, common))],
+            names=["a", "b", "number", "n_a", "n_b", "in_block_a", "in_block_b", "common"])

@@ -30,7 +30,7 @@ MIN_COUNT = 5
 #: A word is a variant of a near word that occurs at least this many times as often.
 DOMINANCE = 5
 TILE_WORDS = 256
-_WORDS_AT_ONCE = 500_000
+_WORDS_AT_ONCE = 200_000
 #: Code points of padded words that are compared at a time.
 _CELLS = 4_000_000
 _PIECE_CHARS = 1_000_000

@@ -2,8 +2,8 @@
 
 Helpers for functions that run inside ``mapInArrow`` tasks: they look at the
 UTF-8 bytes of many texts at once instead of looping over strings. Memory is
-bounded by working through a column in slices of about ``SLICE_BYTES``; a
-single longer text forms a slice of its own and is never cut.
+bounded by working through a column in slices of about ``SLICE_BYTES``. A longer
+text is a slice of its own; its words are found piece by piece.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
+#: Words whose shingles are hashed at a time.
+WORDS_AT_ONCE = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -106,22 +108,42 @@ def words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Word
     Words are maximal runs of ``word_bytes`` within one text; texts never
     share a word. Equal words have equal hashes wherever they stand.
     """
-    if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = word_bytes[_LOWER[data]]
+    hashes, starts, begin = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    while begin < len(data):
+        end = _word_end(data, begin + 2 * SLICE_BYTES, word_bytes)
+        edges = offsets[(offsets > begin) & (offsets < end)] - begin
+        found, at = _words_of_piece(data[begin:end], edges, word_bytes)
+        hashes.append(found)
+        starts.append(begin + at)
+        begin = end
+    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets))
+
+
+def _word_end(data: np.ndarray, at: int, word_bytes: np.ndarray) -> int:
+    """First place from ``at`` on that no word continues across."""
+    while at < len(data):
+        ends = np.flatnonzero(~word_bytes[_LOWER[data[at:at + SLICE_BYTES]]])
+        if len(ends):
+            return at + int(ends[0])
+        at += SLICE_BYTES
+    return len(data)
+
+
+def _words_of_piece(data: np.ndarray, edges: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first bytes of the words; no word crosses one of the ``edges`` between texts."""
+    low = _LOWER[data]
+    inside = word_bytes[low]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
     last[:-1] &= ~inside[1:]
-    edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
     up, down = powers(len(data))
-    sums = np.cumsum(BYTE_VALUES[_LOWER[data]] * up)
+    sums = np.cumsum(BYTE_VALUES[low] * up)
     hashes = (sums[ends] - np.where(starts > 0, sums[starts - 1], np.uint64(0))) * down[starts]
-    return Words(mix(hashes), np.searchsorted(starts, offsets))
+    return mix(hashes), starts
 
 
 def shingles(word_hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,16 +151,22 @@ def shingles(word_hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
 
     A text with fewer words, but not none, has one shingle of all its words.
     """
-    counts = np.diff(bounds)
-    text_of_word = np.repeat(np.arange(len(counts)), counts)
-    left = bounds[1:][text_of_word] - np.arange(bounds[0], bounds[-1])
-    total = np.zeros(len(word_hashes), np.uint64)
+    parts = [_shingles_from(word_hashes, bounds, size, start) for start in range(0, len(word_hashes), WORDS_AT_ONCE)]
+    if not parts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return tuple(np.concatenate(part) for part in zip(*parts))
+
+
+def _shingles_from(word_hashes: np.ndarray, bounds: np.ndarray, size: int, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that begin with one of ``WORDS_AT_ONCE`` words from ``start`` on."""
+    place = np.arange(start, min(start + WORDS_AT_ONCE, len(word_hashes)))
+    text = np.searchsorted(bounds, place, side="right") - 1
+    left = bounds[text + 1] - place
+    total = np.zeros(len(place), np.uint64)
     with np.errstate(over="ignore"):
         for k in range(size):
-            reach = max(len(word_hashes) - k, 0)
+            reach = word_hashes[start + k:start + k + len(place)]
             total *= _BASE
-            total[:reach] += np.where(left[:reach] > k, word_hashes[k:], np.uint64(0))
-    keep = left >= size
-    short = (counts[text_of_word] < size) & (left == counts[text_of_word])
-    keep |= short
-    return mix(total[keep]), text_of_word[keep]
+            total[:len(reach)] += np.where(left[:len(reach)] > k, reach, np.uint64(0))
+    keep = (left >= size) | ((place == bounds[text]) & (left < size))
+    return mix(total[keep]), text[keep]

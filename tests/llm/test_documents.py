@@ -6,10 +6,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retentia.llm import chat_format, decontamination, repeated_passages, sharding, source_mix, url_filter
+from retentia.llm import chat_format, decontamination, repeated_passages, sharding, source_mix, text_arrays, url_filter
 from retentia.llm.exact_dedup import exact_duplicates
 from retentia.llm.jobs import good_labels, read_corpus
 from retentia.llm.ngram_join import near_duplicates
@@ -105,6 +106,29 @@ def test_near_duplicates_equal_brute_force(docs, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_repeated_rows_add_nothing_to_the_overlap(spark):
+    """Made up: two texts share three quarters of their shingles, and each stands there several times."""
+    words = prose(4, 204).split()
+    texts = {1: " ".join(words), 2: " ".join(words[:178] + [w + "x" for w in words[178:]])}
+    docs = spark.createDataFrame([(i, texts[i]) for i in (1, 2)] * 3, "doc_id long, text string")
+    got = near_duplicates(docs).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(1, 1)] * 3 + [(2, 2)] * 3
+    linked = near_duplicates(docs, similarity=70).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in linked) == [(1, 1)] * 3 + [(2, 1)] * 3
+
+
+def test_long_texts_are_read_in_pieces(monkeypatch):
+    data = np.frombuffer(" ".join(["short", "x" * 90, "One, two", "é" * 9, "end "] * 5).encode(), np.uint8)
+    offsets = np.array([0, 3, 3, 200, len(data)])
+    want = text_arrays.words(data, offsets, text_arrays.NOT_BLANK)
+    grams = text_arrays.shingles(*want, 3)
+    monkeypatch.setattr(text_arrays, "SLICE_BYTES", 7)
+    monkeypatch.setattr(text_arrays, "WORDS_AT_ONCE", 4)
+    got = text_arrays.words(data, offsets, text_arrays.NOT_BLANK)
+    assert (got.hashes == want.hashes).all() and (got.bounds == want.bounds).all() and len(got.hashes) > 25
+    assert all((a == b).all() for a, b in zip(text_arrays.shingles(*got, 3), grams))
+
+
 @pytest.mark.parametrize("block_bytes", [200, 64_000_000])
 def test_leaks_equal_brute_force(spark, docs, texts, nothing, block_bytes):
     items = {0: texts[20][60:400], 1: texts[20][60:400].upper(), 2: "One, two!", 3: None, 4: "...", 5: prose(77, 30)}
