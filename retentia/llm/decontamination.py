@@ -18,21 +18,46 @@ from pyspark.sql import functions as F
 
 from retentia.llm.fm_index import FMIndex
 from retentia.llm.text_arrays import ALPHANUMERIC, Words, text_slices, words
+from retentia.session import cut_lineage
 
 WINDOW_WORDS = 10
 #: Benchmark text that is searched for in one pass over the documents.
-BLOCK_BYTES = 64_000_000
+BLOCK_BYTES = 32_000_000
 SHARD_BYTES = 4_000_000
+#: Windows that are looked up at a time.
+WINDOWS_AT_ONCE = 200_000
 FOUND = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of a block of items: phrases by length, as numbers into ``vocabulary``."""
+    """The words of a block of items, as numbers into ``vocabulary``, where each item's begin, and the items' ids.
+
+    Windows are cut from these when they are looked up, so they take no memory of their own.
+    """
 
     vocabulary: np.ndarray
-    phrases: dict[int, np.ndarray]
-    items: dict[int, list[list[str]]]
+    numbers: np.ndarray
+    bounds: np.ndarray
+    names: list[str | None]
+    window_words: int
+
+    @property
+    def shortest(self) -> int:
+        lengths = np.diff(self.bounds)
+        return int(lengths[lengths > 0].min(initial=self.window_words))
+
+    def phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(windows of one length, item of each), some at a time."""
+        lengths = np.diff(self.bounds)
+        for size in np.unique(np.minimum(lengths[lengths > 0], self.window_words)).tolist():
+            long_enough = lengths >= size if size == self.window_words else lengths == size
+            count = np.where(long_enough, lengths - size + 1, 0)
+            item = np.repeat(np.arange(len(lengths), dtype=np.int32), count)
+            start = self.bounds[:-1][item] + np.arange(len(item)) - (np.cumsum(count) - count)[item]
+            windows = np.lib.stride_tricks.sliding_window_view(self.numbers, size)
+            for at in range(0, len(item), WINDOWS_AT_ONCE):
+                yield windows[start[at:at + WINDOWS_AT_ONCE]], item[at:at + WINDOWS_AT_ONCE]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
@@ -44,10 +69,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     of the benchmark items with such a window. Words are runs of ASCII letters
     and digits and non-ASCII characters, A-Z lower-cased. A window is
     ``window_words`` words long, or a whole shorter item. Null or wordless
-    texts and items have no windows and no spans.
-
-    The benchmark is searched for in blocks of about ``block_bytes``; with
-    more than one block, rows that repeat a doc_id are merged.
+    texts and items have no windows and no spans. An item without an id counts
+    for the spans, but cannot be named. The benchmark is searched for in blocks
+    of about ``block_bytes``.
     """
     if not 0 < window_words <= FMIndex.MAX_PHRASE:
         raise ValueError(f"windows have 1 to {FMIndex.MAX_PHRASE} words")
@@ -56,11 +80,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     blocks = max(1, ceil(total / block_bytes))
     texts = docs.select("doc_id", "text")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {FOUND}"
+    if blocks > 1:
+        # Numbered once and stored, so that every block finds the same rows.
+        texts = cut_lineage(texts.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("doc_id"), "text"),
+                            "numbered-documents")
+        schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {FOUND}"
     found = []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         found.append(texts.mapInArrow(_searcher(_windows(part, window_words)), schema))
-    return found[0] if blocks == 1 else _merged(found)
+    return found[0] if blocks == 1 else _merged(found).withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def hit_words(spans: Column) -> Column:
@@ -89,21 +118,12 @@ def _merged(found: list[DataFrame]) -> DataFrame:
 
 
 def _windows(items: pa.Table, window_words: int) -> Windows:
-    texts, names = items.column("text").combine_chunks(), items.column("item_id").to_pylist()
-    vocabulary, phrases, owners = [np.zeros(0, np.uint64)], {}, {}
-    sliced = [(row, words(data, offsets, ALPHANUMERIC)) for row, data, offsets in text_slices(texts)]
-    vocabulary = np.unique(np.concatenate(vocabulary + [found.hashes for _, found in sliced]))
-    for row, found in sliced:
-        numbers = np.searchsorted(vocabulary, found.hashes) + 1
-        for at, (start, end) in enumerate(zip(found.bounds, found.bounds[1:])):
-            size = min(window_words, int(end - start))
-            if size:
-                for window in np.lib.stride_tricks.sliding_window_view(numbers[start:end], size):
-                    owners.setdefault(size, {}).setdefault(tuple(window.tolist()), set()).add(names[row + at])
-    for size, found in owners.items():
-        phrases[size] = np.array(list(found), np.int64)
-    return Windows(vocabulary, phrases, {size: [sorted(names) for names in found.values()]
-                                         for size, found in owners.items()})
+    found = [words(data, offsets, ALPHANUMERIC) for _, data, offsets in text_slices(items.column("text"))]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(part.hashes for part in found)])
+    vocabulary = np.unique(hashes)
+    lengths = np.concatenate([np.zeros(0, np.int64), *(np.diff(part.bounds) for part in found)])
+    return Windows(vocabulary, (np.searchsorted(vocabulary, hashes) + 1).astype(np.int32), np.append(0, np.cumsum(lengths)),
+                   items.column("item_id").to_pylist(), window_words)
 
 
 def _searcher(windows: Windows):
@@ -124,14 +144,15 @@ def _search_shard(ids: pa.Array, found: Words, windows: Windows) -> pa.RecordBat
     tokens, places = _indexed_words(found, document, windows)
     if len(tokens):
         index = FMIndex(tokens)
-        for size, phrases in windows.phrases.items():
+        for phrases, item in windows.phrases():
             phrase, position = index.search(phrases)
             start = places[position]
             np.add.at(edges, start, 1)
-            np.add.at(edges, start + size, -1)
-            hits = np.unique(np.stack([document[start], phrase]), axis=1)
+            np.add.at(edges, start + phrases.shape[1], -1)
+            hits = np.unique(np.stack([document[start], item[phrase]]), axis=1)
             for doc, which in hits.T.tolist():
-                items[doc].update(windows.items[size][which])
+                if windows.names[which] is not None:
+                    items[doc].add(windows.names[which])
     covered = np.cumsum(edges)[:-1] > 0
     # Word numbers count from the start of the document, and spans end with it.
     new_document = np.append(True, document[1:] != document[:-1])[:n_words]
@@ -159,7 +180,7 @@ def _indexed_words(found: Words, document: np.ndarray, windows: Windows) -> tupl
     known = windows.vocabulary[number] == found.hashes
     new_run = np.append(True, ~known[:-1] | (document[1:] != document[:-1]))
     run = np.cumsum(new_run)
-    long_enough = known & (np.bincount(run, known)[run] >= min(windows.phrases))
+    long_enough = known & (np.bincount(run, known)[run] >= windows.shortest)
     places = np.flatnonzero(long_enough)
     if not len(places):
         return np.zeros(0, np.int64), places

@@ -129,6 +129,17 @@ def test_long_texts_are_read_in_pieces(monkeypatch):
     assert all((a == b).all() for a, b in zip(text_arrays.shingles(*got, 3), grams))
 
 
+@pytest.mark.parametrize("block_bytes", [50, 64_000_000])
+def test_leaks_with_repeated_and_missing_ids(spark, block_bytes):
+    """Made up: every row comes back, in whatever number of blocks the items are searched for."""
+    a, b = prose(11, 12), prose(12, 12)
+    docs = spark.createDataFrame([(1, a), (1, b), (None, a), (None, "x"), (None, "x"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("p", a), (None, a), (None, b), ("q", b), ("q", prose(13, 20))], "item_id string, text string")
+    rows = decontamination.find_leaks(docs, items, block_bytes=block_bytes).collect()
+    got = sorted((r["doc_id"] or 0, r["items"], [tuple(s) for s in r["spans"]]) for r in rows)
+    assert got == [(0, [], []), (0, [], []), (0, ["p"], [(0, 12)]), (1, ["p"], [(0, 12)]), (1, ["q"], [(0, 12)]), (2, [], [])]
+
+
 @pytest.mark.parametrize("block_bytes", [200, 64_000_000])
 def test_leaks_equal_brute_force(spark, docs, texts, nothing, block_bytes):
     items = {0: texts[20][60:400], 1: texts[20][60:400].upper(), 2: "One, two!", 3: None, 4: "...", 5: prose(77, 30)}
