@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before kept and returns those it
 keeps, with the columns of ``documents``; the last one adds each row's shard.
-Stored between stages, a run can be resumed at any of them.
+The result of each stage is stored before the next begins, so a lost executor
+never sets a run back by more than the stage at hand.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.llm.decontamination import find_leaks
-from retentia.llm.frames import broadcast_if_small, row_id
+from retentia.llm.frames import broadcast_if_small, free_name, row_id
 from retentia.llm.jobs import good_labels, read_corpus
 from retentia.llm.ngram_join import near_duplicates
 from retentia.llm.quality import resample
@@ -41,19 +42,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = cut_lineage(find_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
-                        .where(F.size("spans") > 0).select("doc_id").distinct(), "benchmark-leaks")
-    return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of a benchmark item, those without an id included."""
+    key = free_name(docs, "_row_id")
+    rows = docs.withColumn(key, row_id(docs, "text"))
+    leaks = cut_lineage(find_leaks(rows.select(F.col(key).alias("doc_id"), "text"), read_corpus(spark, sf_dir, "benchmark"))
+                        .where(F.size("spans") > 0).select(F.col("doc_id").alias(key)).distinct(), "benchmark-leaks")
+    return rows.join(broadcast_if_small(leaks), key, "left_anti").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target weight asks for."""
-    rows = docs.withColumn("_row_id", row_id(docs, "source", "text"))
-    taken = cut_lineage(mix_sources(rows, "_row_id").where("copies > 0").groupBy(F.col("doc_id").alias("_row_id"))
-                        .agg(F.max("copies").alias("_copies")), "mixed-documents")
-    return (rows.join(broadcast_if_small(taken), "_row_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    key, copies, copy = (free_name(docs, name) for name in ("_row_id", "_copies", "_copy"))
+    rows = docs.withColumn(key, row_id(docs, "source", "text"))
+    taken = cut_lineage(mix_sources(rows, key).where("copies > 0").groupBy(F.col("doc_id").alias(key))
+                        .agg(F.max("copies").alias(copies)), "mixed-documents")
+    return (rows.join(broadcast_if_small(taken), key)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
