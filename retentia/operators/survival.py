@@ -52,14 +52,14 @@ def fit_survival(observed: DataFrame) -> SurvivalModel | None:
     """Fit on a snapshot with ``days`` and ``churned``; None if nobody churned, as there is nothing to learn from."""
     if not observed.where("churned = 1").limit(1).count():
         return None
-    encoding = _encoding().fit(_inputs(observed))
+    encoding = linear_encoding().fit(linear_inputs(observed))
     ends = F.array(*map(F.lit, PERIOD_ENDS))
     begins = F.array(*map(F.lit, (0, *PERIOD_ENDS)))
     # A censored account only counts in periods that it was seen through.
     periods = F.sequence(F.lit(0), F.lit(len(PERIOD_ENDS) - 1))
     seen = F.filter(periods, lambda k: (F.get(begins, k) < F.col("days"))
                     & ((F.col("churned") == 1) | (F.get(ends, k) <= F.col("days"))))
-    rows = (encoding.transform(_inputs(observed)).select("account", "days", "churned", F.explode(seen).alias("period"))
+    rows = (encoding.transform(linear_inputs(observed)).select("account", "days", "churned", F.explode(seen).alias("period"))
             .withColumn("left", ((F.col("churned") == 1) & (F.col("days") <= F.get(ends, F.col("period")))).cast("double")))
     rows = _with_periods(rows, lambda k: (F.col("period") == k).cast("double"))
     hazard = LogisticRegression(featuresCol="features", labelCol="left", regParam=REGULARISATION, maxIter=100).fit(rows)
@@ -78,7 +78,7 @@ def predict_survival(model: SurvivalModel | None, snapshot: DataFrame) -> DataFr
         return snapshot.select("customer_id", "snapshot_date", *[unknown.alias(n) for n in (*names, "median_days_to_churn")])
     own = [float(c) for c in model.hazard.coefficients.toArray()[-len(PERIOD_ENDS):]]
     # With no period set, the log-odds are those that all periods share.
-    rows = _with_periods(model.encoding.transform(_inputs(snapshot)), lambda k: F.lit(0.0))
+    rows = _with_periods(model.encoding.transform(linear_inputs(snapshot)), lambda k: F.lit(0.0))
     shared = vector_to_array(F.col("rawPrediction"))[1]
     scored = model.hazard.transform(rows).select("customer_id", "snapshot_date", shared.alias("shared"))
     curve: list[Column] = []
@@ -134,14 +134,14 @@ def load_survival(spark: SparkSession, path: str) -> tuple[SurvivalModel, dict[s
     return SurvivalModel(PipelineModel.load(f"{path}/encoding"), LogisticRegressionModel.load(f"{path}/hazard")), figures
 
 
-def _inputs(snapshot: DataFrame) -> DataFrame:
+def linear_inputs(snapshot: DataFrame) -> DataFrame:
     """Features by name, with numbers on a logarithmic scale, since some have a very long tail."""
     numbers = [f"_f_{c}" for c in FEATURE_COLUMNS if c not in config.CATEGORICAL_FEATURES]
     prepared = prepare_features(snapshot, list(FEATURE_COLUMNS), list(config.CATEGORICAL_FEATURES))
     return prepared.withColumns({c: F.signum(c) * F.log1p(F.abs(c)) for c in numbers})
 
 
-def _encoding() -> Pipeline:
+def linear_encoding() -> Pipeline:
     texts = config.CATEGORICAL_FEATURES
     indexed, flags = [f"_i_{c}" for c in texts], [f"_o_{c}" for c in texts]
     numbers = [f"_f_{c}" for c in FEATURE_COLUMNS if c not in texts]

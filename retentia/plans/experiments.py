@@ -1,4 +1,4 @@
-"""The outreach experiment as a job: the draw is stored before anyone looks at outcomes."""
+"""What outreach and discounts achieve: a controlled experiment, and an estimate from past contracts."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retentia import config
-from retentia.operators import experiments
+from retentia.operators import experiments, uplift
 from retentia.plans.scoring import scored_customers_fixed
 from retentia.sources.sinks import complete_versions, output_table, write_version
-from retentia.sources.tables import read_table
+from retentia.sources.tables import load_warehouse, read_table
 
 SEED = 20251231
 ARMS = "customer_id long, risk_band string, revenue_at_risk decimal(14,2), arm string"
@@ -33,3 +33,8 @@ def holdout_experiment_job(spark: SparkSession, warehouse_dir: str, snap: dt.dat
     outcomes = experiments.with_outcome(arms, read_table(spark, warehouse_dir, "churn_events"), snap)
     write_version(experiments.arm_survival(outcomes), output_table(spark, "holdout_survival", warehouse_dir), name)
     return outcomes
+
+
+def discount_effect_job(spark: SparkSession, warehouse_dir: str, last_start: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """How far a discount changed first-year churn, by segment; later contracts have no full year to look back on."""
+    return uplift.discount_effect(uplift.first_contracts(load_warehouse(spark, warehouse_dir), last_start))

@@ -1,4 +1,4 @@
-"""When accounts will leave: training, validating and applying the survival model."""
+"""What comes before the loss of an account: when it will leave, and whether it cuts its seats first."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia import config
-from retentia.operators import features, survival
+from retentia.operators import contraction, features, survival
 from retentia.session import cut_lineage
 from retentia.sources.sinks import mark_complete, new_version, output_table
 from retentia.sources.tables import load_warehouse
@@ -33,3 +33,24 @@ def churn_timing_model_job(spark: SparkSession, warehouse_dir: str, fit_date: dt
     survival.save_survival(spark, model, survival.validation_figures(validated, t["churn_events"], valid_date), path)
     mark_complete(spark, path)
     return validated.unionByName(survival.predict_survival(model, at(score_date)))
+
+
+def seat_contraction_job(spark: SparkSession, warehouse_dir: str, fit_date: dt.date = config.TRAIN_DATE,
+                         valid_date: dt.date = config.VALID_DATE, score_date: dt.date = config.SCORE_DATE) -> DataFrame:
+    """Chance that each account stays but cuts its seats, at ``valid_date`` with the outcome and at ``score_date``.
+
+    The model is checked against the outcomes of ``valid_date``, and saved with
+    the figures, before the current accounts are scored.
+    """
+    t = load_warehouse(spark, warehouse_dir)
+    panel = cut_lineage(features.feature_snapshots(t, [fit_date, valid_date, score_date]), "contraction-snapshots")
+    at = lambda snap: panel.where(F.col("snapshot_date") == F.lit(snap))
+    labelled = lambda snap: contraction.with_contraction(at(snap), t["usage_monthly"], t["churn_events"], snap)
+    model = contraction.fit_contraction(cut_lineage(labelled(fit_date), "contraction-outcomes"))
+    validated = cut_lineage(contraction.predict_contraction(model, labelled(valid_date)), "contraction-validation")
+    path = new_version(output_table(spark, "seat_contraction_models", warehouse_dir))
+    contraction.save_contraction(spark, model, contraction.contraction_figures(validated), path)
+    mark_complete(spark, path)
+    current = contraction.predict_contraction(model, at(score_date).withColumn(contraction.LABEL, F.lit(None).cast("int")))
+    return validated.unionByName(current).select("customer_id", "snapshot_date", F.col("u3m_seats_active").alias("seats_before"),
+                                                 contraction.LABEL, "contraction_probability_90d")
