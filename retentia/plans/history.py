@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia import config
-from retentia.operators import churn_history, measures, star
-from retentia.sources.tables import read_table
+from retentia.operators import churn_history, cube, measures, star
+from retentia.sources.sinks import output_table, write_version
+from retentia.sources.tables import load_warehouse, read_table
 
 
 def _subs(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -134,3 +135,10 @@ def active_accounts_approx_report(spark: SparkSession, warehouse_dir: str, rsd:
     usage = read_table(spark, warehouse_dir, "usage_monthly")
     return (usage.where(F.col("logins") > 0).groupBy("month_start")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("active_accounts_approx")))
+
+
+def portfolio_cube_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Store the monthly usage summaries and report active accounts and logins for every period and slice."""
+    t = load_warehouse(spark, warehouse_dir)
+    summaries = cube.monthly_summaries(t["usage_monthly"], cube.account_slices(t))
+    return cube.portfolio_cube(write_version(summaries, output_table(spark, "usage_summaries", warehouse_dir)))
