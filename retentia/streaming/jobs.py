@@ -26,7 +26,8 @@ from retentia.schemas import USAGE_MONTHLY
 from retentia.streaming.merge import merge_into_store, read_store
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_available(stream_writer, checkpoint: str) -> None:
+    """Process everything that has arrived since the checkpoint, then stop."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -79,7 +80,7 @@ def support_features_stream(spark: SparkSession, tickets: DataFrame, alive: Data
         F.count(F.lit(1)).alias("t365_tickets"),
         F.sum("csat_score").alias("_csat365"),
         F.count("csat_score").alias("_ncsat365"))
-    _run(sums.writeStream.outputMode("update")
+    run_available(sums.writeStream.outputMode("update")
          .foreachBatch(_change_log(out_path)), checkpoint)
     state = _current(spark, out_path, sums.schema, ["customer_id"]).select(
         "customer_id", "t90_tickets", "t90_high_sev", "t90_escalations",
@@ -104,7 +105,7 @@ def ticket_volume_stream(spark: SparkSession, tickets: DataFrame, checkpoint: st
     daily = unique.groupBy("created_at", severity_group(F.col("severity")).alias("severity_group")).agg(
         F.count(F.lit(1)).alias("tickets"), F.sum("is_escalated").alias("escalations"),
         F.sum("csat_score").alias("_csat"), F.count("csat_score").alias("_ncsat"))
-    _run(daily.writeStream.outputMode("update")
+    run_available(daily.writeStream.outputMode("update")
          .foreachBatch(_change_log(out_path)), checkpoint)
     return _current(spark, out_path, daily.schema, ["created_at", "severity_group"]).select(
         "created_at", "severity_group", F.col("tickets").cast("bigint"), F.col("escalations").cast("bigint"),
@@ -139,6 +140,6 @@ def usage_month_stream(spark: SparkSession, usage: DataFrame, checkpoint: str, s
         merge_into_store(session, batch, store_path)
         write_totals(monthly_usage_totals(read_store(session, store_path, months)), batch_id)
 
-    _run(usage.writeStream.foreachBatch(apply), checkpoint)
+    run_available(usage.writeStream.foreachBatch(apply), checkpoint)
     totals = monthly_usage_totals(spark.createDataFrame([], USAGE_MONTHLY)).schema
     return _current(spark, totals_path, totals, ["month_start"])
