@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia import config
-from retentia.operators import features, scoring
+from retentia.operators import audit, features, scoring
 from retentia.session import cut_lineage
 from retentia.sources.sinks import output_table, write_slices, write_version
 from retentia.schemas import FEATURE_COLUMNS
@@ -220,6 +220,36 @@ def scored_customers_fixed(spark: SparkSession, warehouse_dir: str, snap: dt.dat
     return cut_lineage(scored, "scored_customers")
 
 
+def late_arrival_job(spark: SparkSession, warehouse_dir: str, snap: dt.date = config.VALID_DATE,
+                     cutoff: dt.datetime = dt.datetime(2026, 1, 8)) -> DataFrame:
+    """Scores at ``snap`` from the facts loaded before ``cutoff``, beside those from all facts known by now.
+
+    Also writes how many accounts changed their band and the total change of
+    revenue at risk.
+    """
+    tables = load_warehouse(spark, warehouse_dir)
+
+    def scores(facts: dict[str, DataFrame], name: str) -> DataFrame:
+        probabilities = cut_lineage(scoring.fixed_scorer(features.feature_snapshot(facts, snap)), name)
+        unexplained = dict.fromkeys(("price_sensitivity", "reasons", "primary_reason"), F.lit(None))
+        return probabilities.select("customer_id", "p").join(
+            scoring.assemble_scored(probabilities.withColumns(unexplained), snap), "customer_id")
+
+    changes = cut_lineage(audit.score_changes(
+        scores(audit.arrived_before(tables, cutoff), "known-scores"), scores(tables, "complete-scores")), "late-arrivals")
+    moved = ~F.col("risk_band_known").eqNullSafe(F.col("risk_band_complete"))
+    summary = changes.agg(F.count_if(moved).alias("changed_band"),
+                          F.sum(F.col("revenue_at_risk_complete") - F.col("revenue_at_risk_known")).alias("revenue_at_risk_change"))
+    write_version(summary, output_table(spark, "late_arrivals", warehouse_dir), str(snap))
+    return changes
+
+
+def reason_audit_job(spark: SparkSession, warehouse_dir: str, snap: dt.date = config.VALID_DATE) -> DataFrame:
+    """Reasons predicted at ``snap`` against those recorded for the accounts that then left."""
+    churn = load_warehouse(spark, warehouse_dir)["churn_events"]
+    return audit.reason_audit(scored_customers_fixed(spark, warehouse_dir, snap), churn, snap)
+
+
 def healthy_reference_approx_job(spark: SparkSession, warehouse_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate healthy values for very large account bases: one
     mergeable quantile sketch per driver (rank error about 1/accuracy of n),
