@@ -50,6 +50,8 @@ def _window(date_col: str, snap: dt.date | F.Column, days: int, offset_days: int
 
 
 SNAP = "snapshot_date"
+#: Up to so many snapshots, facts are copied to each one that holds them.
+FEW_SNAPSHOTS = 4
 
 
 def _snapshot_dates(snaps) -> list[dt.date]:
@@ -91,10 +93,18 @@ def running_windows(facts: DataFrame, date_col: str, snaps: list[dt.date], edges
     a few times, however many snapshots hold it. ``latest`` maps a name to a
     value whose largest so far is wanted.
 
-    One row per customer_id and snapshot, from the customer's first fact on;
-    sums over empty windows are 0.
+    One row per customer_id and snapshot with facts in a window; others may be
+    missing. Sums over empty windows are 0.
     """
-    dates, latest = F.array(*map(F.lit, snaps)), latest or {}
+    latest = latest or {}
+    newest = [F.max(value).alias(name) for name, value in latest.items()]
+    if len(snaps) <= FEW_SNAPSHOTS:
+        # Copying a fact to each snapshot that holds it takes less than a running total.
+        held = tag_snapshots(facts, date_col, snaps, None if latest else max(edges)).select(
+            "*", *[holds(F.col(SNAP)).alias(f"_in_{name}") for name, holds in windows.items()])
+        return held.groupBy("customer_id", SNAP).agg(*[
+            F.coalesce(F.sum(F.when(F.col(f"_in_{window}"), value)), F.lit(0)).alias(name) for name, (window, value) in sums.items()], *newest)
+    dates = F.array(*map(F.lit, snaps))
     places = F.array_distinct(F.array(*[_first_snapshot(F.date_add(date_col, days), snaps) for days in edges]))
     held = {name: (holds(F.col("_now")), F.coalesce(holds(F.col("_before")), F.lit(False))) for name, holds in windows.items()}
 
@@ -105,10 +115,7 @@ def running_windows(facts: DataFrame, date_col: str, snaps: list[dt.date], edges
     changes = (facts.select("*", F.explode(places).alias("_at")).where(F.col("_at") < len(snaps))
                .select("*", F.get(dates, F.col("_at")).alias("_now"), F.get(dates, F.col("_at") - 1).alias("_before"))
                .select("*", *[(now.cast("int") - before.cast("int")).alias(f"_turn_{name}") for name, (now, before) in held.items()])
-               .groupBy("customer_id", "_at").agg(*[change(*of).alias(name) for name, of in sums.items()],
-                                                  *[F.max(value).alias(name) for name, value in latest.items()]))
-    if len(snaps) == 1:
-        return changes.withColumn(SNAP, F.lit(snaps[0])).drop("_at")
+               .groupBy("customer_id", "_at").agg(*[change(*of).alias(name) for name, of in sums.items()], *newest))
     upto = Window.partitionBy("customer_id").orderBy("_at")
     until = F.lead("_at", 1, len(snaps)).over(upto)
     running = changes.select("customer_id", "_at", until.alias("_until"), *[F.sum(name).over(upto).alias(name) for name in sums],
