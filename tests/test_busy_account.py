@@ -49,6 +49,7 @@ def busy_scored(spark, busy_dir):
 
 CASES = [
     (reports.action_list_report, dict(customer_id=12, t90_tickets=TICKETS, priority_rank=1)),
+    (reports.bi_star_export_job, dict(table_name="fact_scored", row_count=1)),
 ]
 
 
