@@ -51,6 +51,7 @@ CASES = [
     (reports.action_list_report, dict(customer_id=12, t90_tickets=TICKETS, priority_rank=1)),
     (reports.bi_star_export_job, dict(table_name="fact_scored", row_count=1)),
     (offers.breakeven_discount_report, dict(customer_id=12)),
+    (offers.annual_churn_risk_report, dict(customer_id=12)),
 ]
 
 
