@@ -52,6 +52,7 @@ CASES = [
     (reports.bi_star_export_job, dict(table_name="fact_scored", row_count=1)),
     (offers.breakeven_discount_report, dict(customer_id=12)),
     (offers.annual_churn_risk_report, dict(customer_id=12)),
+    (reports.action_page_report, dict(customer_id=12, total=1)),
 ]
 
 
