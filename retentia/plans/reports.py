@@ -86,9 +86,7 @@ def customer_detail_report(spark: SparkSession, warehouse_dir: str, ids: list[in
         wanted = spark.createDataFrame([(500000,), (1,)], "customer_id long").unionByName(first)
     else:
         wanted = spark.createDataFrame([(int(i),) for i in ids], "customer_id long")
-    s = reports.customer_detail(_scored(spark, warehouse_dir, scored), wanted)
-    return s.select("customer_id", "churn_probability_90d", "risk_band", "revenue_at_risk", "reasons",
-                    "primary_reason", "scored_at")
+    return reports.customer_detail(_scored(spark, warehouse_dir, scored), wanted)
 
 
 def filter_options_report(spark: SparkSession, warehouse_dir: str, scored: DataFrame | None = None) -> DataFrame:
