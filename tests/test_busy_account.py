@@ -56,6 +56,7 @@ CASES = [
     (reports.churn_reason_summary_report, dict(accounts=1, rank_by_risk=1)),
     (reports.customer_detail_report, dict(customer_id=12, t90_tickets=TICKETS, tier="Growth")),
     (reports.customer_measures_report, dict(segment="SMB", at_risk_customers=1)),
+    (reports.dashboard_kpis_report, dict(active_customers=1, at_risk_customers=1)),
 ]
 
 
