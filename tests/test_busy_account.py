@@ -58,6 +58,7 @@ CASES = [
     (reports.customer_measures_report, dict(segment="SMB", at_risk_customers=1)),
     (reports.dashboard_kpis_report, dict(active_customers=1, at_risk_customers=1)),
     (reports.fact_scored_table, dict(customer_id=12, risk_band="Critical")),
+    (offers.discount_uplift_report, dict(customer_id=12)),
 ]
 
 
