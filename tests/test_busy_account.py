@@ -59,6 +59,7 @@ CASES = [
     (reports.dashboard_kpis_report, dict(active_customers=1, at_risk_customers=1)),
     (reports.fact_scored_table, dict(customer_id=12, risk_band="Critical")),
     (offers.discount_uplift_report, dict(customer_id=12)),
+    (reports.filter_options_report, dict(kind="segment", value="SMB")),
 ]
 
 
