@@ -60,6 +60,7 @@ CASES = [
     (reports.fact_scored_table, dict(customer_id=12, risk_band="Critical")),
     (offers.discount_uplift_report, dict(customer_id=12)),
     (reports.filter_options_report, dict(kind="segment", value="SMB")),
+    (offers.offer_curve_report, dict(customer_id=12, discount_pct=40)),
 ]
 
 
