@@ -63,6 +63,7 @@ CASES = [
     (offers.offer_curve_report, dict(customer_id=12, discount_pct=40)),
     (offers.offer_economics_report, dict(customer_id=12, annual_revenue=10800.0)),
     (offers.offer_recommendation_report, dict(customer_id=12)),
+    (offers.optimal_offer_report, dict(customer_id=12)),
 ]
 
 
