@@ -64,6 +64,7 @@ CASES = [
     (offers.offer_economics_report, dict(customer_id=12, annual_revenue=10800.0)),
     (offers.offer_recommendation_report, dict(customer_id=12)),
     (offers.optimal_offer_report, dict(customer_id=12)),
+    (offers.offer_report_job, dict(customer_id=12, annual_revenue=21600.0)),
 ]
 
 
