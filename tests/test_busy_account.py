@@ -66,6 +66,7 @@ CASES = [
     (offers.optimal_offer_report, dict(customer_id=12)),
     (offers.offer_report_job, dict(customer_id=12, annual_revenue=21600.0)),
     (reports.portfolio_kpis_report, dict(active_customers=1, at_risk_customers=1)),
+    (offers.retention_offer_worklist_report, dict(customer_id=12, priority_rank=1)),
 ]
 
 
