@@ -67,6 +67,7 @@ CASES = [
     (offers.offer_report_job, dict(customer_id=12, annual_revenue=21600.0)),
     (reports.portfolio_kpis_report, dict(active_customers=1, at_risk_customers=1)),
     (offers.retention_offer_worklist_report, dict(customer_id=12, priority_rank=1)),
+    (offers.portfolio_what_if_report, dict(discount_pct=40)),
 ]
 
 
