@@ -68,6 +68,7 @@ CASES = [
     (reports.portfolio_kpis_report, dict(active_customers=1, at_risk_customers=1)),
     (offers.retention_offer_worklist_report, dict(customer_id=12, priority_rank=1)),
     (offers.portfolio_what_if_report, dict(discount_pct=40)),
+    (offers.recoverable_value_report, dict(at_risk_accounts=1)),
 ]
 
 
