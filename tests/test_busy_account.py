@@ -69,6 +69,7 @@ CASES = [
     (offers.retention_offer_worklist_report, dict(customer_id=12, priority_rank=1)),
     (offers.portfolio_what_if_report, dict(discount_pct=40)),
     (offers.recoverable_value_report, dict(at_risk_accounts=1)),
+    (reports.revenue_measures_report, dict(segment="SMB", arr=10800.0)),
 ]
 
 
