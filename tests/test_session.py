@@ -10,7 +10,9 @@ from retentia.session import SMALL_TASKS, small_tasks
 def _largest_task(spark, rows):
     wide = spark.range(rows).select("id", *[F.xxhash64("id", F.lit(i)).alias(f"c{i}") for i in range(3)])
     grouped = wide.groupBy("c0").agg(F.max("c1").alias("c1"), F.max("c2").alias("c2"), F.max("id").alias("id"))
-    return grouped.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    # All columns are read, so all of them are shuffled.
+    tasks = grouped.groupBy(F.spark_partition_id()).agg(F.count("id").alias("rows"), F.max("c1"), F.max("c2"), F.max("id"))
+    return max(row["rows"] for row in tasks.collect())
 
 
 def test_tasks_do_not_grow_with_the_table(spark):
