@@ -53,6 +53,7 @@ CASES = [
     (offers.breakeven_discount_report, dict(customer_id=12)),
     (offers.annual_churn_risk_report, dict(customer_id=12)),
     (reports.action_page_report, dict(customer_id=12, total=1)),
+    (scoring.reason_audit_job, dict(recorded_reason="support", accounts=1)),
     (reports.churn_reason_summary_report, dict(accounts=1, rank_by_risk=1)),
     (reports.customer_detail_report, dict(customer_id=12, t90_tickets=TICKETS, tier="Growth")),
     (reports.customer_measures_report, dict(segment="SMB", at_risk_customers=1)),
