@@ -61,6 +61,7 @@ CASES = [
     (reports.fact_scored_table, dict(customer_id=12, risk_band="Critical")),
     (offers.discount_uplift_report, dict(customer_id=12)),
     (reports.filter_options_report, dict(kind="segment", value="SMB")),
+    (experiments.holdout_experiment_job, dict(customer_id=13, survived_90d=0)),
     (offers.offer_curve_report, dict(customer_id=12, discount_pct=40)),
     (offers.offer_economics_report, dict(customer_id=12, annual_revenue=10800.0)),
     (offers.offer_recommendation_report, dict(customer_id=12)),
