@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
+import pytest
 from pyspark.sql import functions as F
 
-from retentia.session import SMALL_TASKS, small_tasks
+from retentia.session import SMALL_TASKS, run_together, small_tasks
 
 
 def _largest_task(spark, rows):
@@ -21,3 +24,15 @@ def test_tasks_do_not_grow_with_the_table(spark):
         largest = _largest_task(spark, 4_000_000)
     assert largest < 400_000 < _largest_task(spark, 4_000_000)
     assert before == {key: spark.conf.get(key, None) for key in SMALL_TASKS}
+
+
+def test_steps_run_together_and_keep_their_order(spark):
+    both = Barrier(2, timeout=60)
+
+    def step(n):
+        both.wait()
+        return spark.range(n).count()
+
+    assert run_together(spark, [lambda: step(3), lambda: step(2)], at_once=2) == [3, 2]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, [lambda: 1, lambda: 1 // 0], at_once=2)
