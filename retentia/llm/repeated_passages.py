@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 
 from retentia.llm.frames import broadcast_if_small, row_id
 from retentia.llm.text_arrays import BYTE_VALUES, mix, powers, text_slices
-from retentia.session import cut_lineage
+from retentia.session import cut_lineage, small_batches
 
 LENGTH = 200
 GRAM = 64
 #: Differing contexts of one gram up to which its windows are compared within a task.
 MAX_KINDS = 20_000
-_TASK_CONTEXTS = 40_000
-_HASHED_RUNS = 4_000
+#: Sizes of what is worked on at a time. Hashing takes about a hundred times the memory of the bytes.
+_TASK_CONTEXTS = 10_000
+_HASHED_RUNS = 1_000
+_BLOCK_BYTES = 1 << 18
 _POSITION_BITS = 22
 _STARTS = "doc_id {id}, start int, n int"
 
@@ -53,12 +55,23 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_kinds: int = MAX_K
         raise ValueError(f"passages have at least {GRAM + 8} bytes")
     texts = docs.select(row_id(docs, "text").alias("doc_id"), "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    starts = _STARTS.format(id=id_type)
+    with small_batches(docs.sparkSession):
+        spans = _repeated_spans(texts, length, max_kinds, id_type)
+    given_type = docs.schema["doc_id"].dataType.simpleString()
+    if id_type != given_type:
+        spans = spans.select("doc_id.doc_id", "spans").where("doc_id is not null")
+    return docs.select("doc_id", "text").join(broadcast_if_small(spans, "spans"), "doc_id", "left").mapInArrow(
+        _without_spans, f"doc_id {given_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+
 
+def _repeated_spans(texts: DataFrame, length: int, max_kinds: int, id_type: str) -> DataFrame:
+    """The stored spans of every document that has any."""
+    starts = _STARTS.format(id=id_type)
     runs = texts.mapInArrow(_runs(length), f"{starts}, gram long, context long")
     repeated = cut_lineage(runs.groupBy("gram").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
                            .select("gram"), "passage-grams")
-    shared = cut_lineage(runs.join(broadcast_if_small(repeated), "gram", "left_semi"), "passage-runs")
+    # Repeated grams grow with the corpus: too many to send to every executor.
+    shared = cut_lineage(runs.join(repeated, "gram", "left_semi"), "passage-runs")
     contexts = cut_lineage(shared.groupBy("gram", "context").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("run")), "passage-contexts")
     copied = cut_lineage(contexts.where("copies > 1").select("gram", "context"), "passage-copies")
@@ -81,14 +94,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_kinds: int = MAX_K
         found = found.unionAll(windows.where("open").join(again, ["gram", "window"], "left_semi")
                                .select("doc_id", "start", "n"))
 
-    spans = cut_lineage(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("starts"))
-                        .mapInArrow(_merged(length), f"doc_id {id_type}, spans array<struct<start:int,end:int>>"),
-                        "passage-spans")
-    given_type = docs.schema["doc_id"].dataType.simpleString()
-    if id_type != given_type:
-        spans = spans.select("doc_id.doc_id", "spans").where("doc_id is not null")
-    return docs.select("doc_id", "text").join(broadcast_if_small(spans, "spans"), "doc_id", "left").mapInArrow(
-        _without_spans, f"doc_id {given_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+    return cut_lineage(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("starts"))
+                       .mapInArrow(_merged(length), f"doc_id {id_type}, spans array<struct<start:int,end:int>>"),
+                       "passage-spans")
 
 
 def _with_bytes(texts: DataFrame, edges: DataFrame, length: int, id_type: str) -> DataFrame:
@@ -112,7 +120,7 @@ def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 def _runs(length: int):
     """Runs of windows with one chosen place, for whole texts of any length."""
-    block = 1 << (_POSITION_BITS - 1)
+    block = max(_BLOCK_BYTES, length)
     low_bits = np.uint64((1 << _POSITION_BITS) - 1)
 
     def runs_of(data: np.ndarray, text_ends: np.ndarray):
@@ -172,11 +180,10 @@ def _cut_contexts(length: int):
 
 
 def _windows(rows: pa.RecordBatch | pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, number within the run, hash) of every window of the rows."""
+    """(row, number within the run, hash) of every window of the rows. Windows of different grams differ in their hashes."""
     counts = rows.column("n").to_numpy()
     row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     within = np.arange(len(row), dtype=np.int32) - (np.cumsum(counts) - counts).astype(np.int32)[row]
-    # Hashing takes many times the memory of the bytes, so it goes through a few rows at a time.
     hashes = [_window_hashes(rows.slice(at, _HASHED_RUNS), length) for at in range(0, len(counts), _HASHED_RUNS)]
     return row, within, np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
 
@@ -186,15 +193,19 @@ def _window_hashes(rows: pa.RecordBatch | pa.Table, length: int) -> np.ndarray:
     counts = rows.column("n").to_numpy().astype(np.int64)
     # Between the windows of two runs lie the last bytes of the first run's last window.
     starts = np.arange(counts.sum()) + np.repeat(np.arange(len(counts)) * (length - 1), counts)
-    return _hashes(_hash_sums(data), starts, starts + length)
+    gram = mix(rows.column("gram").to_numpy().view(np.uint64))
+    return mix(_hashes(_hash_sums(data), starts, starts + length) ^ np.repeat(gram, counts))
 
 
 def _repeated_in_task(length: int):
     def repeated(rows: pa.Table) -> pa.Table:
         row, within, window = _windows(rows, length)
-        gram = mix(rows.column("gram").to_numpy().view(np.uint64))
-        _, same, places = np.unique(mix(window ^ gram[row]), return_inverse=True, return_counts=True)
-        hit = np.flatnonzero((places[same] > 1) & rows.column("open").to_numpy()[row])
+        order = np.argsort(window)
+        window = window[order]
+        equal = window[1:] == window[:-1]
+        again = np.zeros(len(window), bool)
+        again[order[1:][equal]] = again[order[:-1][equal]] = True
+        hit = np.flatnonzero(again & rows.column("open").to_numpy()[row])
         # Adjacent windows of a run are reported together.
         first = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(row[hit]) > 0))[:len(hit)])
         n = np.diff(np.append(first, len(hit)))
@@ -236,16 +247,13 @@ def _merged(length: int):
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, kept, row, spans = [], [], 0, batch.column(2).to_pylist()
-        for _, data, offsets in text_slices(batch.column(1)):
-            text = memoryview(data)
-            for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                cuts = [start] + [start + min(cut, end - start) for span in spans[row] or []
+        for row, data, offsets in text_slices(batch.column(1)):
+            part = batch.slice(row, len(offsets) - 1)
+            text, kept, spans = memoryview(data), [], [found or [] for found in part.column(2).to_pylist()]
+            for start, end, cut_out in zip(offsets[:-1].tolist(), offsets[1:].tolist(), spans):
+                cuts = [start] + [start + min(cut, end - start) for span in cut_out
                                   for cut in (span["start"], span["end"])] + [end]
                 kept.append(b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
-                sizes.append(end - start)
-                row += 1
-        none = [span or [] for span in spans]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()),
-                                          pa.array(none, batch.column(2).type), pa.array(kept, pa.binary())],
-                                         names=["doc_id", "n_bytes", "spans", "kept"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(np.diff(offsets), pa.int64()), pa.array(spans, batch.column(2).type),
+                 pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,20 @@ def test_repeated_passages_equal_brute_force(docs, texts, nothing, max_kinds):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_need_little_memory_for_large_batches():
+    """Ten megabytes of made-up text take a task a few more, not ten times as many."""
+    noise = np.random.default_rng(3).integers(97, 123, 10_000_000, np.uint8).tobytes().decode()
+    texts = [noise[at:at + 4000] for at in range(0, len(noise), 4000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    text_arrays._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        assert sum(len(runs) for runs in repeated_passages._runs(200)(iter([batch]))) > 100_000
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("max_kinds", [1, 20_000])
 def test_passages_shared_with_rows_without_an_id_are_removed(docs, texts, max_kinds):
     unnamed = [21, 22, 23, 24, 31, 33, 40, 57]
